@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from quayside.operators.writers import write_canonical
-from quayside.sources.csv import read_canonical
+from quayside.sources.csv import CANONICAL, read_canonical, read_options
 
 log = logging.getLogger(__name__)
 
@@ -106,27 +106,43 @@ def read_day_lake(spark: SparkSession, path: str, schema: StructType, date_col:
     return df
 
 
+def _existing_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        if hp.getFileSystem(conf).exists(hp):
+            out.append(p)
+    return out
+
+
 def merge_into_day_lake(spark: SparkSession, new_rows: DataFrame, lake_path: str,
                         schema: StructType, keys: Sequence[str], order_col: str,
-                        staging_path: str, date_col: str = "date",
-                        lake_exists: bool = True) -> None:
-    """Load one more extraction into an existing lake, rewriting only the days it touches.
-
-    Each touched day becomes: its current rows of keys the new extraction does not supersede,
-    plus the new rows of that day.  A key is superseded when the new extraction holds it with a
-    ``order_col`` at least as recent.  The merged days are first written to ``staging_path``,
-    so the lake is only replaced from finished files.
+                        date_col: str = "date") -> list:
+    """Load one more extraction into a day lake, rewriting only the days it has rows on.
+
+    Each such day becomes its current rows of keys the extraction does not hold (or holds with
+    an older ``order_col``), plus the extraction's rows for that day.  Only the touched day
+    folders are read - by path, without listing the lake - and they are replaced by one
+    dynamic-overwrite write.  Loading the same extraction twice gives the same lake.
+    Returns the touched days.
     """
-    if not lake_exists:
-        write_canonical(new_rows, lake_path, partition_by=[date_col])
-        return
-    touched = new_rows.select(date_col).distinct()
-    newest = new_rows.groupBy(*keys).agg(F.max(order_col).alias("__new_at"))
-    current = read_day_lake(spark, lake_path, schema, date_col).join(touched, date_col, "left_semi")
-    kept_old = (current.join(newest, list(keys), "left")
-                .where(F.col("__new_at").isNull() | (F.col(order_col) > F.col("__new_at")))
-                .drop("__new_at"))
-    merged = kept_old.unionByName(new_rows.select(*schema.fieldNames()))
-    write_canonical(merged, staging_path, partition_by=[date_col])
-    staged = read_day_lake(spark, staging_path, schema, date_col)
-    write_canonical(staged, lake_path, partition_by=[date_col])
+    names = schema.fieldNames()
+    new_rows = new_rows.select(names)
+    days = sorted(r[0] for r in new_rows.select(date_col).distinct().collect())
+    if not days:
+        return []
+    root = lake_path.rstrip("/")
+    folders = _existing_paths(spark, [f"{root}/{date_col}={d.isoformat()}" for d in days])
+    merged = new_rows
+    if folders:
+        current = (spark.read.options(**read_options(CANONICAL)).schema(schema)
+                   .option("basePath", root).csv(folders))
+        newest = new_rows.groupBy(*keys).agg(F.max(order_col).alias("__new_at"))
+        kept_old = (current.join(newest, list(keys), "left")
+                    .where(F.col("__new_at").isNull() | (F.col(order_col) > F.col("__new_at")))
+                    .select(names))
+        merged = kept_old.unionByName(new_rows)
+    write_canonical(merged, lake_path, partition_by=[date_col])
+    return days
