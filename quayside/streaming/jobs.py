@@ -45,7 +45,7 @@ def ingest_new_sales_files(spark: SparkSession, source_dir: str, root: str,
         files = batch.where(F.col("file_name").startswith("Vendas_")
                             & F.col("file_name").endswith(".csv"))
         copies = f"{root}/utf8/batch={batch_id}"
-        landed.write_utf8_copies(files, copies).collect()
+        landed.write_utf8_copies(files, copies, for_parsing=True).collect()
         if not _exists(spark, copies):
             return
         parsed = landed.parse_utf8_copies(spark, copies, ";")
