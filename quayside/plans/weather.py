@@ -7,6 +7,8 @@ latest fetch of a day holds its current values.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ URL_QUERY = "?unitGroup=metric&include=days&key={key}&contentType=csv"
 
 CANCELLED = "Cancelada"
 
+log = logging.getLogger(__name__)
+
 
 def weather_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "weather_days")
@@ -61,7 +65,6 @@ def weather_latest_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City-days whose temperatures changed between their first and latest fetch."""
     df = weather_rows(spark, tables_dir)
-    w = Window.partitionBy("city", "datetime")
     first = F.min_by(F.struct("tempmin", "temp", "tempmax"), "fetched_at")
     last = F.max_by(F.struct("tempmin", "temp", "tempmax"), "fetched_at")
     per = df.groupBy("city", "datetime").agg(
@@ -71,7 +74,6 @@ def weather_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
                | ~F.col("f.tempmax").eqNullSafe(F.col("l.tempmax")))
     first_temp = F.when(F.trim("f.temp") != "", F.col("f.temp").try_cast("double"))
     last_temp = F.when(F.trim("l.temp") != "", F.col("l.temp").try_cast("double"))
-    del w
     return (per.where((F.col("n_fetches") > 1) & changed)
             .select("city", F.to_date("datetime").alias("day"), "n_fetches",
                     first_temp.alias("first_temp"), last_temp.alias("last_temp"),
@@ -244,3 +246,71 @@ def export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "exports")
     dest = export_table_parquet(spark, "weather_summary", root)
     return spark.read.parquet(dest)
+
+
+# ---------------------------------------------------------------- fetching and the weekly load
+
+def requests_from_template(weeks: DataFrame, template: str, days: int = 6) -> DataFrame:
+    """``(city, semana, window_end, url)`` with ``url`` filled from a template holding
+    ``{city}``, ``{start}``, ``{end}`` and, for the secret, ``{key}``."""
+    from quayside.sources.feed import url_from_template
+    w = weeks.select("city", "semana", F.date_add("semana", days).alias("window_end"))
+    return w.withColumn("url", url_from_template(template))
+
+
+def fetch_weeks(spark: SparkSession, requests: DataFrame, land: str, secret: str = "",
+                parallelism: int | None = None) -> DataFrame:
+    """Fetch one CSV per request into ``land`` and return the landed rows tagged with the
+    request's city and week; a request without a response adds no rows."""
+    from quayside.sources.feed import fetch_to_landing, read_landed_feed
+    status = fetch_to_landing(requests, land, secret, parallelism)
+    status.write.mode("overwrite").parquet(f"{land.rstrip('/')}/_requests")
+    missing = spark.read.parquet(f"{land.rstrip('/')}/_requests").where("status <> 'ok'")
+    n_missing = missing.count()
+    if n_missing:
+        log.warning("%d requests had no response", n_missing)
+    if spark.read.parquet(f"{land.rstrip('/')}/_requests").where("status = 'ok'").isEmpty():
+        return spark.createDataFrame([], ", ".join(
+            [f"{c} string" for c in FEED_COLUMNS] + ["city string", "semana date"]))
+    return read_landed_feed(spark, land, FEED_COLUMNS)
+
+
+def land_projections(landed: DataFrame, root: str) -> None:
+    """Write the two projections of the landed weeks, each with its 0-based row index, as
+    plain CSV under ``<root>/temperatures`` and ``<root>/conditions``."""
+    from quayside.operators.writers import write_plain
+    indexed = with_row_index(landed)
+    write_plain(indexed.select("city", "semana", "row_index", "datetime", "tempmin", "temp",
+                               "tempmax"), f"{root}/temperatures", partition_by=["city", "semana"])
+    write_plain(indexed.select("city", "semana", "row_index", "datetime", "description", "icon"),
+                f"{root}/conditions", partition_by=["city", "semana"])
+
+
+def weekly_load(spark: SparkSession, cities: DataFrame, template: str, root: str,
+                start: str = "2025-01-01", as_of: str = "2027-01-04",
+                secret: str = "") -> DataFrame:
+    """One weekly weather load under ``root``: request every pending city-week, land the
+    responses and their projections, publish them as all-text ORC by city and week (a
+    refetched week replaces its folder), check the published rows, then build the summary and
+    export it as Parquet to ``<root>/exports/weather_summary``.  Returns the summary."""
+    from quayside.operators import quality
+    from quayside.operators.publish import publish_key_week_orc, read_key_week_orc
+    from quayside.streaming.upserts import _exists
+    lake_path = f"{root}/lake"
+    if _exists(spark, lake_path):
+        loaded = read_key_week_orc(spark, lake_path).select("city", "semana").distinct()
+    else:
+        loaded = spark.createDataFrame([], "city string, semana date")
+    pending = pending_weeks(cities, loaded, start, as_of)
+    land = f"{root}/landing"
+    landed = fetch_weeks(spark, requests_from_template(pending, template), land, secret)
+    land_projections(landed, f"{root}/projections")
+    publish_key_week_orc(landed.select("city", "semana", *FEED_COLUMNS), lake_path)
+    published = read_key_week_orc(spark, lake_path)
+    checks = {"unique_city_day": quality.unique(published, ["city", "datetime"]),
+              "datetime_present": published.where(F.col("datetime").isNull())}
+    quality.gate(quality.failure_report(spark, checks), f"{root}/checks")
+    summary = week_summary(published.withColumn("semana", F.date_format("semana", "yyyy-MM-dd")))
+    dest = f"{root}/exports/weather_summary"
+    summary.write.mode("overwrite").parquet(dest)
+    return spark.read.parquet(dest)
