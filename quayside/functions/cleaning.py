@@ -57,8 +57,10 @@ def null_tokens(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS,
         else F.col(f"`{f.name}`") for f in df.schema.fields])
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
+def _fields(c: Column, count: int) -> list[Column]:
+    # The shape is checked with one regular expression; the numbers then come from one split.
+    parts = F.split(c, "[/ :]", count)
+    return [F.get(parts, i).try_cast("int") for i in range(count)]
 
 
 def parse_day_first_time(c: str | Column) -> Column:
@@ -66,21 +68,17 @@ def parse_day_first_time(c: str | Column) -> Column:
     year, one space, nothing else) into a zone-less timestamp; null when the text has another
     shape or names an impossible date or time."""
     c = _col(c)
-    shaped = c.rlike(_DAY_FIRST_TIME)
-    hour, minute = _part(c, _DAY_FIRST_TIME, 4), _part(c, _DAY_FIRST_TIME, 5)
+    day, month, year, hour, minute = _fields(c, 5)
     return F.when(
-        shaped & hour.between(0, 23) & minute.between(0, 59),
-        F.try_make_timestamp_ntz(
-            _part(c, _DAY_FIRST_TIME, 3), _part(c, _DAY_FIRST_TIME, 2),
-            _part(c, _DAY_FIRST_TIME, 1), hour, minute, F.lit(0)))
+        c.rlike(_DAY_FIRST_TIME) & hour.between(0, 23) & minute.between(0, 59),
+        F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)))
 
 
 def parse_day_first_date(c: str | Column) -> Column:
     """Parse ``d/M/yyyy`` (no time) into a date; null for other shapes or impossible dates."""
     c = _col(c)
-    ts = F.try_make_timestamp_ntz(
-        _part(c, _DAY_FIRST_DATE, 3), _part(c, _DAY_FIRST_DATE, 2),
-        _part(c, _DAY_FIRST_DATE, 1), F.lit(0), F.lit(0), F.lit(0))
+    day, month, year = _fields(c, 3)
+    ts = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
     return F.when(c.rlike(_DAY_FIRST_DATE), F.to_date(ts))
 
 
@@ -101,7 +99,7 @@ def parse_decimal_comma(c: str | Column) -> Column:
     is null, including null tokens.
     """
     c = _col(c)
-    plain = F.regexp_replace(F.regexp_replace(c, r"\.", ""), ",", ".")
+    plain = F.replace(F.replace(c, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
     return F.when(c.rlike(_DECIMAL_COMMA), plain.try_cast("decimal(18,2)"))
 
 
