@@ -23,19 +23,26 @@ class UnparsableDatesError(ValueError):
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Rows whose ``order_col`` equals the greatest ``order_col`` of their key.
+    """Rows whose ``order_col`` equals the greatest ``order_col`` of their key; every row of
+    the latest extraction survives, exact copies included.
 
-    One shuffle on the key; every row of the latest extraction survives, exact copies included.
+    The greatest value per key is a partial aggregate (a hot key costs one partial row per
+    task), joined back on key and value; adaptive execution splits a skewed join partition,
+    which a window over the key could not do.  Keys compare null-safely.
     """
-    w = Window.partitionBy(*keys)
-    return (df.withColumn("__latest", F.max(order_col).over(w))
-              .where(F.col(order_col) == F.col("__latest")).drop("__latest"))
-
-
-def latest_row_by_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column]) -> DataFrame:
-    """The single row that sorts first by ``order_cols`` within each key."""
-    w = Window.partitionBy(*keys).orderBy(*order_cols)
-    return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+    latest = df.groupBy(*keys).agg(F.max(order_col).alias("__latest"))
+    renamed = latest.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__latest")
+    cond = [df[k].eqNullSafe(renamed[f"__k{i}"]) for i, k in enumerate(keys)]
+    cond.append(df[order_col] == renamed["__latest"])
+    return df.join(renamed, cond, "inner").select(df.columns)
+
+
+def latest_row_by_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """The one row with the greatest ``order_col`` within each key, as a partial aggregate
+    (``max_by`` over the row), so a hot key never lands whole in one task."""
+    others = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*others), order_col).alias("__row"))
+    return picked.select(*keys, *[F.col("__row")[c].alias(c) for c in others]).select(df.columns)
 
 
 @dataclass

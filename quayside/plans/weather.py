@@ -50,7 +50,7 @@ def exact_number(c: str):
 
 def latest_day_values(df: DataFrame) -> DataFrame:
     """One row per (city, day) with the values of its greatest ``fetched_at``."""
-    latest = lake.latest_row_by_key(df, ["city", "datetime"], [F.col("fetched_at").desc()])
+    latest = lake.latest_row_by_key(df, ["city", "datetime"], "fetched_at")
     return latest.select(
         "city", F.to_date("datetime").alias("day"), F.to_date("semana").alias("semana"),
         "fetched_at", number("tempmin").alias("tempmin"), number("temp").alias("temp"),

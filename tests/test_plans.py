@@ -28,6 +28,7 @@ def test_weather_filter_reaches_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(city), EqualTo(city,Assis)]" in plan
 
 
-def test_upsert_is_one_shuffle_on_code(spark, sf001):
+def test_upsert_uses_partial_aggregation_not_a_window(spark, sf001):
     plan = plan_of(sales.lake_rows(sales.sale_rows(spark, sf001)))
-    assert plan.count("Exchange hashpartitioning(Codigo") == 1
+    assert "Window" not in plan
+    assert "partial_max(extracted_at" in plan
