@@ -31,7 +31,10 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFra
     which a window over the key could not do.  Keys compare null-safely.
     """
     latest = df.groupBy(*keys).agg(F.max(order_col).alias("__latest"))
-    renamed = latest.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "__latest")
+    # The aggregate (one row per key) is the hash side of a shuffled join: its size grows with
+    # the number of keys, so it is not broadcast, and a hot key is one build row.
+    renamed = latest.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
+                            "__latest").hint("shuffle_hash")
     cond = [df[k].eqNullSafe(renamed[f"__k{i}"]) for i, k in enumerate(keys)]
     cond.append(df[order_col] == renamed["__latest"])
     return df.join(renamed, cond, "inner").select(df.columns)
