@@ -40,16 +40,24 @@ def prefix_groups(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarr
     key = padded[:n]
     for k in range(1, 7):
         key = key << np.uint64(9) | padded[k:n + k]
+    order = np.argsort(key)
+    ranked = key[order]
+    new = np.append(True, ranked[1:] != ranked[:-1])
+    rank = np.zeros(n + 2 * depth, np.uint64)
+    rank[order] = 1 + np.maximum.accumulate(np.where(new, np.arange(n), 0))
     have = 7
-    while True:
-        order = np.argsort(key, kind="stable")
-        if have >= depth:
+    while have < depth:
+        # Only suffixes that are still tied are told apart by what follows their known prefix.
+        tied = np.flatnonzero(~new | ~np.append(new[1:], True))
+        if not len(tied):
             break
-        ranked = key[order]
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.append(False, ranked[1:] != ranked[:-1])).astype(np.uint64)
-        key = rank << np.uint64(32)
-        key[:max(n - have, 0)] |= rank[have:]
+        rows = order[tied]
+        key = rank[rows] << np.uint64(32) | rank[rows + have]
+        sub = np.argsort(key)
+        ranked = key[sub]
+        order[tied] = rows = rows[sub]
+        new[tied] = again = np.append(True, ranked[1:] != ranked[:-1])
+        rank[rows] = 1 + np.maximum.accumulate(np.where(again, tied, 0))
         have *= 2
     # ``before`` is the transform; its stable order maps each row to the row of the suffix that
     # is one symbol longer.

@@ -5,10 +5,10 @@ units.  Each window is represented by its minimiser, the least hash among its sh
 so equal windows have equal minimisers wherever they stand.  Consecutive windows with the same
 minimiser form a run.
 
-1. Hashes of minimisers, packed and once per Arrow batch, meet by hash range.  Those seen in two
-   documents set a bit of a filter whose size is bounded; when it fills up, more runs travel,
-   and none is missed.
-2. Runs that pass the filter travel to the bucket of their minimiser as one packed string each.
+1. Hashes of long minimisers (twice as many units), packed and once per Arrow batch, meet by hash
+   range.  Those seen in two documents set a bit of a filter whose size is bounded; when it fills
+   up, more windows travel, and none is missed.
+2. Runs of windows that pass the filter travel to the bucket of their minimiser as one packed string each.
    Of equal strings in a batch only the one from the least document travels; the others are
    known to repeat it.  So a passage shared by a third of all documents reaches its bucket once
    per batch, not once per document.
@@ -34,6 +34,8 @@ SLICE = 1 << 18
 LARGEST_FILTER = 30
 #: Text bytes for each bucket partition.
 BUCKET_BYTES = 8 << 20
+#: Windows that a bucket partition compares at a time, besides those with the same minimiser.
+COMPARED = 1 << 15
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -56,10 +58,11 @@ def _grown(values: np.ndarray, size: int, join: Callable) -> np.ndarray:
 
 
 def runs(units: np.ndarray, offsets: np.ndarray, window: int, group: int,
-         ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+         wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one minimiser: document index, first unit, windows, hash.
 
     ``units`` holds a random 64-bit value per unit, ``offsets`` where each document begins.
+    With ``wanted``, a truth value per unit, only the windows that start there are in runs.
     """
     found = []
     last = len(units) - window + 1
@@ -72,16 +75,28 @@ def runs(units: np.ndarray, offsets: np.ndarray, window: int, group: int,
         np.not_equal(least[1:], least[:-1], out=begins[1:])
         for edge in (offsets[:-1], np.maximum(offsets[1:] - window + 1, offsets[:-1])):
             begins[edge[(edge >= a) & (edge < b)] - a] = True
+        if wanted is not None:
+            begins[1:] |= wanted[a + 1:b] != wanted[a:b - 1]
         at = np.flatnonzero(begins)
         doc = np.searchsorted(offsets, at + a, "right") - 1
         n = np.diff(at, append=b - a)
         whole = at + a + window <= offsets[np.minimum(doc + 1, len(offsets) - 1)]
+        if wanted is not None:
+            whole &= wanted[at + a]
         found.append((doc[whole], at[whole] + a, n[whole], mixed(least[at[whole]])))
     if not found:
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _inside(starts: np.ndarray, n: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in the given stretches, none of which overlap."""
+    change = np.zeros(size + 1, np.int8)
+    change[starts] += 1
+    change[starts + n] -= 1
+    return np.cumsum(change[:-1], dtype=np.int8).view(bool)
+
+
 def _filter_bits(docs: DataFrame, read: Callable, unit_bytes: int, window: int, group: int,
                  n_bytes: int) -> tuple[int, np.ndarray]:
     """A bit per range of hashes: set if some minimiser there stands in two documents."""
@@ -164,17 +179,17 @@ def repeated_spans(docs: DataFrame, read: Callable, owners: Callable, window: in
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     n_bytes = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    size, marks = _filter_bits(docs, read, unit_bytes, window, group, n_bytes)
+    size, marks = _filter_bits(docs, read, unit_bytes, window, 2 * group, n_bytes)
     shared = docs.sparkSession.sparkContext.broadcast(marks)
     n_buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
 
     def travelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units, offsets, pack = read(batch)
-            doc, starts, n, h = runs(units, offsets, window, group)
+            _, starts, n, h = runs(units, offsets, window, 2 * group)
             slot = (h >> np.uint64(64 - size)).astype(np.int64)
             hit = np.flatnonzero(shared.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
-            doc, starts, n, h = doc[hit], starts[hit], n[hit], h[hit]
+            doc, starts, n, h = runs(units, offsets, window, group, _inside(starts[hit], n[hit], len(units)))
             ids = longs(batch.column("doc_id"))[doc]
             strings = [pack(a, b) for a, b in zip(starts.tolist(), (starts + n + window - 1).tolist())]
             least: dict[bytes, int] = {}
@@ -191,15 +206,25 @@ def repeated_spans(docs: DataFrame, read: Callable, owners: Callable, window: in
         rows = []
         for batch in batches:
             known = np.asarray(batch.column("packed").is_null())
-            own = [longs(batch.column(c)) for c in ("doc_id", "start", "windows")]
+            own = [longs(batch.column(c)) for c in ("doc_id", "start", "windows", "bucket")]
             if known.any():
-                yield _spans(*(x[known] for x in own), window, None)
+                yield _spans(*(x[known] for x in own[:3]), window, None)
             rows.append([x[~known] for x in own] + [batch.column("packed").drop_null()])
         if not rows or not sum(len(r[0]) for r in rows):
             return
-        ids, starts, n = (np.concatenate([r[k] for r in rows]) for k in range(3))
-        index = pa.chunked_array([r[3] for r in rows]).combine_chunks().dictionary_encode()
+        ids, starts, n, bucket = (np.concatenate([r[k] for r in rows]) for k in range(4))
+        strings = pa.chunked_array([r[4] for r in rows]).combine_chunks()
         rows.clear()
+        order = np.argsort(bucket)
+        bucket = bucket[order]
+        piece = np.cumsum(n[order]) // COMPARED
+        ends = np.flatnonzero(np.append(bucket[1:] != bucket[:-1], True)) + 1
+        cuts = np.unique(ends[np.searchsorted(ends, np.flatnonzero(piece[1:] != piece[:-1]) + 1)])
+        for own in np.split(order, cuts[cuts < len(order)]):
+            yield compared(ids[own], starts[own], n[own], strings.take(pa.array(own)))
+
+    def compared(ids: np.ndarray, starts: np.ndarray, n: np.ndarray, strings: pa.Array) -> pa.RecordBatch:
+        index = strings.dictionary_encode()
         which = longs(index.indices)
         least = np.full(len(index.dictionary), np.iinfo(np.int64).max)
         np.minimum.at(least, which, ids)
@@ -208,7 +233,7 @@ def repeated_spans(docs: DataFrame, read: Callable, owners: Callable, window: in
         owner = owners(index.dictionary.to_pylist(), least, window)
         first = np.cumsum(sizes) - sizes
         at = np.repeat(first[which] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        yield _spans(ids, starts, n, window, owner[at] < np.repeat(ids, n))
+        return _spans(ids, starts, n, window, owner[at] < np.repeat(ids, n))
 
     sent = docs.mapInArrow(travelling, "bucket long, doc_id long, start long, windows long, packed binary")
     spans = sent.repartition(int(n_buckets), "bucket").mapInArrow(met, "doc_id long, spans binary")
