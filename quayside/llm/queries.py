@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.byte_repeats import without_repeated_bytes
+from quayside.llm.near_copies import near_copy_groups
+from quayside.llm.perplexity import quality
 from quayside.llm.word_repeats import without_repeated_words
 from quayside.workspace import load_table
 
@@ -20,3 +22,16 @@ def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without 50-word windows of earlier documents."""
     return without_repeated_words(load_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts over each document's words and lines, and whether the quality rules keep it."""
+    return quality(load_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "log_perplexity")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint and its group of near copies."""
+    return near_copy_groups(load_table(spark, tables_dir, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
