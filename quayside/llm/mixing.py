@@ -32,8 +32,8 @@ def text_topic(text: Column) -> Column:
 
 def tempered_targets(cells: DataFrame, margin: str, power: float = TEMPER) -> DataFrame:
     """``(value, target)``: each value's share of the tokens to a power, scaled to sum to 1."""
-    shares = cells.groupBy(F.col(margin).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("t"))
-    return shares.select("value", (F.col("t") / F.sum("t").over(Window.partitionBy(F.lit(1)))).alias("target"))
+    shares = cells.groupBy(F.col(margin).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("target"))
+    return shares.withColumn("target", F.col("target") / F.lit(shares.agg(F.sum("target")).first()[0] or 1.0))
 
 
 def raked(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
@@ -59,8 +59,8 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
                for m in MARGINS[:-1]]
         if max(x or 0 for x in off) <= TOLERANCE:
             break
-    total = F.sum("weight").over(Window.partitionBy(F.lit(1)))
-    return cells.select(*MARGINS, "tokens", F.when(total > 0, F.col("weight") / total).otherwise(0.0).alias("weight"))
+    total = cells.agg(F.sum("weight")).first()[0] or 1.0
+    return cells.select(*MARGINS, "tokens", (F.col("weight") / total).alias("weight"))
 
 
 def mixed(docs: DataFrame, targets: dict[str, DataFrame] | None = None, topic: Column | None = None,
@@ -83,8 +83,8 @@ def mixed(docs: DataFrame, targets: dict[str, DataFrame] | None = None, topic: C
     cells = cut_lineage(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))
     weights = raked(cells, targets or {m: tempered_targets(cells, m) for m in MARGINS})
     rate = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    rates = weights.withColumn("rate", rate).select(
-        *MARGINS, (F.col("rate") / F.greatest(F.max("rate").over(Window.partitionBy(F.lit(1))), F.lit(1e-300))).alias("probability"))
+    highest = weights.agg(F.max(rate)).first()[0] or 1.0
+    rates = weights.select(*MARGINS, (rate / highest).alias("probability"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     return (rows.join(rates, [*MARGINS], "left")
                 .select("doc_id", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("chosen")))
