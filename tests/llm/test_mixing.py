@@ -17,7 +17,7 @@ def test_targets(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, probability int, kind string")
     table = lambda **shares: spark.createDataFrame(list(shares.items()), "value string, target double")
     targets = {"source": table(a=0.4, b=0.4, unknown=0.2), "lang": table(en=0.7, de=0.3, unknown=0.0), "topic": table(x=0.5, y=0.5)}
-    got = mixed(docs, targets, topic=docs["kind"]).collect()
+    got = mixed(docs, targets, topic=docs["kind"], keep=0.2).collect()
     assert len(got) == len(rows)
     expected, drawn = defaultdict(float), defaultdict(float)
     for r in got:
@@ -29,11 +29,14 @@ def test_targets(spark):
         for value, share in table_.collect():
             assert expected[m, value] / total == pytest.approx(share, abs=0.01)
             assert drawn[m, value] / total == pytest.approx(share, abs=0.05)
-    assert max(r.probability for r in got) == pytest.approx(1)
+    tokens = sum(r.tokens for r in got)
+    assert sum(r.tokens * r.probability for r in got) == pytest.approx(0.2 * tokens, rel=0.01)
+    everything = mixed(docs, targets, topic=docs["kind"], keep=1.0).where("source = 'b'").collect()
+    assert {r.probability for r in everything} == {1.0} and all(r.chosen for r in everything)
 
 
 def test_defaults(spark):
     docs = spark.createDataFrame([(1, "a b c", "s", None)], "doc_id long, text string, source string, lang string")
     row, = mixed(docs).collect()
-    assert (row.tokens, row.lang, row.topic, row.probability, row.chosen) == (3, "unknown", "notes", 1.0, True)
+    assert (row.tokens, row.lang, row.topic, row.probability) == (3, "unknown", "notes", pytest.approx(0.8))
     assert mixed(docs.limit(0)).collect() == []
