@@ -120,8 +120,13 @@ def fitted(train: DataFrame) -> tuple[Classifier | None, np.ndarray]:
     if found:
         idf[list(found)] = np.log((1 + n_docs) / (1 + np.array(list(found.values())))) + 1
 
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (train.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= SAMPLE)
+    # A language's documents are thinned by hash first, to about twice what the sample can take.
+    order = F.xxhash64("doc_id")
+    sizes = train.groupBy("lang").agg((2 * SAMPLE / F.count("*")).alias("share"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
+    chosen = (train.select("doc_id", "lang").join(sizes, "lang")
+                   .where(F.pmod(order, F.lit(1 << 20)) < F.col("share") * (1 << 20))
+                   .withColumn("turn", turn).where(F.col("turn") <= SAMPLE)
                    .orderBy("turn", "lang").limit(SAMPLE).select("doc_id"))
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,8 @@ from quayside.llm.batches import record_batch
 #: Distinct pages of a host that a branch needs before its entropy says anything, and the
 #: importance (entropy over the largest possible) below which it goes.
 LEAST_PAGES, LEAST_IMPORTANCE = 5, 0.4
+#: The pages of a host are read in so many groups, so that a large site isn't one task's work.
+GROUPS = 64
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
@@ -189,5 +191,7 @@ def main_text(pages: DataFrame) -> DataFrame:
                      for page, low in zip(batch.column("html").to_pylist(), batch.column("low").to_pylist())]
             yield record_batch(page_id=batch.column("page_id"), url=batch.column("url"), text=pa.array(texts, pa.string()))
 
-    return pages.join(unimportant_branches(pages).hint("shuffle_hash"), "host", "left").mapInArrow(
+    low = unimportant_branches(pages).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
+    pages = pages.withColumn("group", F.pmod(F.xxhash64("page_id"), F.lit(GROUPS)).cast("int"))
+    return pages.join(low.hint("shuffle_hash"), ["host", "group"], "left").select("page_id", "url", "html", "low").mapInArrow(
         extracted, "page_id long, url string, text string")
