@@ -5,15 +5,15 @@ as canonical CSV under ``date=YYYY-MM-DD/`` and merge later extractions into an
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from quayside.operators.writers import write_canonical
-from quayside.sources.csv import CANONICAL, read_canonical, read_options
+from quayside.sources.csv import CANONICAL, read_options
 
 log = logging.getLogger(__name__)
 
@@ -48,36 +48,6 @@ def latest_row_by_key(df: DataFrame, keys: Sequence[str], order_col: str) -> Dat
     return picked.select(*keys, *[F.col("__row")[c].alias(c) for c in others]).select(df.columns)
 
 
-@dataclass
-class DatedRows:
-    """Rows split by whether their day could be derived."""
-
-    kept: DataFrame       # rows with a day, plus the ``date`` column
-    rejected: DataFrame   # rows whose date text is present but does not parse
-    undated: DataFrame    # rows whose date text is null
-
-
-def split_dated(df: DataFrame, text_col: str, parse: Column, date_col: str = "date") -> DatedRows:
-    """Derive ``date_col`` from ``parse`` (a parsed timestamp or date) and split the rows."""
-    if date_col in df.columns:
-        raise ValueError(f"column {date_col!r} already exists; choose another partition name")
-    with_day = df.withColumn(date_col, F.to_date(parse))
-    text = F.col(text_col)
-    return DatedRows(
-        kept=with_day.where(F.col(date_col).isNotNull()),
-        rejected=with_day.where(text.isNotNull() & F.col(date_col).isNull()).drop(date_col),
-        undated=df.where(text.isNull()),
-    )
-
-
-def ensure_parsable(rows: DatedRows, text_col: str) -> None:
-    """Strict mode: fail before anything is written when a date text does not parse."""
-    bad = rows.rejected.select(text_col).limit(5).collect()
-    if bad:
-        raise UnparsableDatesError(
-            f"{text_col} values that do not parse, e.g. {[r[0] for r in bad]}")
-
-
 def lake_schema(df_schema: StructType, date_col: str = "date") -> StructType:
     return StructType(list(df_schema.fields) + [StructField(date_col, DateType(), True)])
 
@@ -103,12 +73,32 @@ def write_day_lake(dated: DataFrame, path: str, text_col: str,
     return counts
 
 
+def _day_folders(spark: SparkSession, path: str, date_col: str) -> dict[str, str]:
+    """The lake's day folders by ISO day; anything else in the lake is left out."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    out = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        day = name.removeprefix(f"{date_col}=")
+        if status.isDirectory() and day != name and re.fullmatch(r"\d{4}-\d{2}-\d{2}", day):
+            out[day] = f"{path.rstrip('/')}/{name}"
+    return out
+
+
 def read_day_lake(spark: SparkSession, path: str, schema: StructType, date_col: str = "date",
                   date_from: str | None = None, date_to: str | None = None) -> DataFrame:
     """Read a day-partitioned canonical lake; folders not named ``date=YYYY-MM-DD`` are ignored
-    and only partitions inside ``[date_from, date_to]`` are listed and read."""
-    df = read_canonical(spark, path, schema=schema)
-    df = df.where(F.col(date_col).isNotNull())
+    and only days inside ``[date_from, date_to]`` are read.  Without any the result is empty."""
+    folders = [folder for day, folder in sorted(_day_folders(spark, path, date_col).items())
+               if (date_from or "") <= day and (not date_to or day <= date_to)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    df = (spark.read.options(**read_options(CANONICAL)).schema(schema)
+          .option("basePath", path).csv(folders).where(F.col(date_col).isNotNull()))
     if date_from:
         df = df.where(F.col(date_col) >= F.lit(date_from).cast("date"))
     if date_to:
@@ -116,43 +106,47 @@ def read_day_lake(spark: SparkSession, path: str, schema: StructType, date_col:
     return df
 
 
-def _existing_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        if hp.getFileSystem(conf).exists(hp):
-            out.append(p)
-    return out
-
-
 def merge_into_day_lake(spark: SparkSession, new_rows: DataFrame, lake_path: str,
                         schema: StructType, keys: Sequence[str], order_col: str,
-                        date_col: str = "date") -> list:
+                        date_col: str = "date", clear_left_days: bool = False) -> list:
     """Load one more extraction into a day lake, rewriting only the days it has rows on.
 
-    Each such day becomes its current rows of keys the extraction does not hold (or holds with
-    an older ``order_col``), plus the extraction's rows for that day.  Only the touched day
-    folders are read - by path, without listing the lake - and they are replaced by one
-    dynamic-overwrite write.  Loading the same extraction twice gives the same lake.
-    Returns the touched days.
+    ``<lake>-loads`` beside the lake records which extraction held which key on which day, rows
+    without a day included.  So a rewritten day keeps exactly the rows of keys that no later
+    extraction held anywhere, plus this extraction's rows for that day.  Loading the same
+    extraction twice gives the same lake.
+
+    A key that moved to another day leaves its old rows in a day that nothing else touches;
+    ``clear_left_days`` rewrites those days too, which makes the lake equal to one load of all
+    extractions at once.  Returns the rewritten days.
     """
-    names = schema.fieldNames()
+    names, root = schema.fieldNames(), lake_path.rstrip("/")
     new_rows = new_rows.select(names)
-    days = sorted(r[0] for r in new_rows.select(date_col).distinct().collect())
-    if not days:
+    load = new_rows.agg(F.regexp_replace(F.max(order_col).cast("string"), r"\D", "")).first()[0]
+    if load is None:
         return []
-    root = lake_path.rstrip("/")
-    folders = _existing_paths(spark, [f"{root}/{date_col}={d.isoformat()}" for d in days])
-    merged = new_rows
+    held = [*keys, order_col, date_col]
+    own = new_rows.select(held).distinct()
+    own.write.mode("overwrite").parquet(f"{root}-loads/load={load}")
+    loads = spark.read.parquet(f"{root}-loads").select(held)
+    newest = loads.groupBy(*keys).agg(F.max(order_col).alias("__latest"))
+    current_only = lambda df: df.join(newest, list(keys)).where(F.col(order_col) == F.col("__latest"))
+
+    touched = loads.join(own.select(*keys), list(keys), "left_semi") if clear_left_days else own
+    days = sorted(r[0] for r in touched.select(date_col).distinct().collect() if r[0])
+    folders = _day_folders(spark, root, date_col)
+    folders = {d.isoformat(): folders[d.isoformat()] for d in days if d.isoformat() in folders}
+    emptied = []
+    merged = current_only(new_rows.where(F.col(date_col).isNotNull())).select(names)
     if folders:
         current = (spark.read.options(**read_options(CANONICAL)).schema(schema)
-                   .option("basePath", root).csv(folders))
-        newest = new_rows.groupBy(*keys).agg(F.max(order_col).alias("__new_at"))
-        kept_old = (current.join(newest, list(keys), "left")
-                    .where(F.col("__new_at").isNull() | (F.col(order_col) > F.col("__new_at")))
-                    .select(names))
-        merged = kept_old.unionByName(new_rows)
+                   .option("basePath", root).csv(list(folders.values())))
+        kept = current_only(current).join(own.select(*keys, order_col), [*keys, order_col], "left_anti")
+        merged = kept.select(names).unionByName(merged)
+        if clear_left_days:
+            filled = {r[0].isoformat() for r in merged.select(date_col).distinct().collect()}
+            emptied = [folder for day, folder in folders.items() if day not in filled]
     write_canonical(merged, lake_path, partition_by=[date_col])
+    for folder in emptied:
+        write_canonical(spark.createDataFrame([], schema).drop(date_col), folder)
     return days

@@ -47,32 +47,53 @@ _WRITTEN = StructType([StructField("destination", StringType()),
                        StructField("n_bytes", LongType())])
 
 
-def _write_blobs(batches):
+def default_file_system(spark: SparkSession) -> str:
+    """The address of the file system that paths without a scheme belong to."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(conf).toString()
+
+
+def arrow_address(path: str, default: str) -> str:
+    """``path`` as the Arrow file systems name it: always with a scheme, ``s3`` for its variants,
+    and ``file:///`` for every spelling of a local path."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return arrow_address(default.rstrip("/") + path, "") if default else path
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    return f"file:///{rest.lstrip('/')}" if scheme == "file" else path
+
+
+def write_bytes(path: str, content: bytes, default: str) -> None:
+    """Write a file from within a task, its folders included."""
     import pyarrow.fs as pafs
-    import pandas as pd
-    for pdf in batches:
-        sizes = []
-        for dest, content in zip(pdf["destination"], pdf["content"]):
-            fs, path = pafs.FileSystem.from_uri(dest if "://" in dest else f"file://{dest}")
-            parent = path.rsplit("/", 1)[0]
-            fs.create_dir(parent, recursive=True)
-            with fs.open_output_stream(path) as out:
-                out.write(bytes(content))
-            sizes.append(len(content))
-        yield pd.DataFrame({"destination": pdf["destination"], "n_bytes": sizes})
+    fs, inner = pafs.FileSystem.from_uri(arrow_address(path, default))
+    fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(inner) as out:
+        out.write(content)
+
+
+def _blob_writer(default: str):
+    def write(batches):
+        import pandas as pd
+        for pdf in batches:
+            for dest, content in zip(pdf["destination"], pdf["content"]):
+                write_bytes(dest, bytes(content), default)
+            yield pd.DataFrame({"destination": pdf["destination"], "n_bytes": pdf["content"].map(len)})
+    return write
 
 
 def write_files(df: DataFrame, destination: str = "destination",
                 content: str = "content") -> DataFrame:
     """Write each row's ``content`` bytes to the file named by ``destination``.
 
-    The copies run inside tasks, in parallel, through the Arrow file-system layer (local
-    paths, HDFS and object stores).  Writing a fixed name is idempotent, so a retried task
+    The copies run inside tasks, in parallel, through the Arrow file-system layer (HDFS, object
+    stores, local paths); a path without a scheme belongs to Spark's default file system.  Writing a fixed name is idempotent, so a retried task
     only rewrites the same bytes.  Returns ``(destination, n_bytes)`` once evaluated.
     """
     pairs = df.select(F.col(destination).alias("destination"),
                       F.col(content).cast(BinaryType()).alias("content"))
-    return pairs.mapInPandas(_write_blobs, _WRITTEN)
+    return pairs.mapInPandas(_blob_writer(default_file_system(df.sparkSession)), _WRITTEN)
 
 
 def compact_day_lake(spark: SparkSession, lake_df: DataFrame, lake_path: str,

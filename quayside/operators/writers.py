@@ -43,7 +43,7 @@ def write_plain(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
                 mode: str = "overwrite") -> None:
     """Write comma CSV with a header, quoting only fields that hold a comma, quote, CR or LF;
     null is an empty field."""
-    _writer(df, partition_by, mode).options(**PLAIN).option("quoteAll", "false").csv(path)
+    _writer(df, partition_by, mode).options(**PLAIN).option("quoteAll", "false").option("emptyValue", "").csv(path)
 
 
 def shortest_double_text(c) -> F.Column:

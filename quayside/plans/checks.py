@@ -101,7 +101,8 @@ CLINIC_MODELS = [
     Model("stg_sales", "view", """
         SELECT Codigo, extracted_at, Cliente_Tutor, Situacao,
                to_date(try_to_timestamp(Dataehora, 'd/M/yyyy H:m')) AS sale_day,
-               try_cast(replace(replace(Liquido, '.', ''), ',', '.') AS DECIMAL(18,2)) AS net
+               CASE WHEN Liquido RLIKE '^-?([0-9]+|[0-9]{1,3}([.][0-9]{3})+)(,[0-9]{1,2})?$'
+                    THEN try_cast(replace(replace(Liquido, '.', ''), ',', '.') AS DECIMAL(18,2)) END AS net
         FROM sale_export"""),
     Model("sales_latest", "table", """
         SELECT s.* FROM stg_sales s
@@ -121,7 +122,9 @@ CLINIC_MODELS = [
                min(try_cast(tempmin AS DOUBLE)) AS tempmin_min,
                avg(try_cast(temp AS DOUBLE)) AS temp_avg,
                max(try_cast(tempmax AS DOUBLE)) AS tempmax_max
-        FROM weather_days GROUP BY city, to_date(semana)"""),
+        FROM weather_days JOIN (SELECT city, semana, max(fetched_at) AS fetched_at FROM weather_days GROUP BY city, semana)
+          USING (city, semana, fetched_at)
+        GROUP BY city, to_date(semana)"""),
 ]
 
 

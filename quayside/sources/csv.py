@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
-                               StructType)
+                               StructType, TimestampNTZType)
 
 from quayside.functions.cleaning import NULL_TOKENS, null_tokens
 
@@ -50,6 +50,12 @@ def read_options(dialect: dict, multiline: bool = True) -> dict:
     return opts
 
 
+def export_schema(names: Sequence[str]) -> StructType:
+    """The columns of an export table: where and when a row was extracted, then text."""
+    return StructType([StructField("source_file", StringType()), StructField("extracted_at", TimestampNTZType())]
+                      + [StructField(n, StringType()) for n in names])
+
+
 def all_text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(n, StringType(), True) for n in names])
 
