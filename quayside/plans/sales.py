@@ -296,12 +296,44 @@ def hot_clients_heavy_hitters(spark: SparkSession, tables_dir: str,
     return heavy_hitters(rows, "client_code", support)
 
 
+def client_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first visit and months since then: how many of its clients came back."""
+    rows = _with_client(_not_cancelled(lake_rows(sale_rows(spark, tables_dir))))
+    return retention(rows.where(F.col("client_code") != WALK_IN_CLIENT))
+
+
+def retention(visits: DataFrame) -> DataFrame:
+    """Cohorts of ``client_code`` by the month of the first ``date``, with the share active in
+    each later month.  Clients and months are reduced to distinct pairs before anything else."""
+    months = visits.select("client_code", month_start("date").alias("month")).distinct()
+    first = months.groupBy("client_code").agg(F.min("month").alias("cohort"))
+    active = (months.join(first, "client_code")
+              .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("n_active")))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return active.join(sizes, "cohort").select(
+        "cohort", "months_since", "n_active", "cohort_size",
+        (F.col("n_active") / F.col("cohort_size")).alias("retention"))
+
+
 def sales_by_species(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sale lines and net revenue per species of the sold-to animal."""
+    return _species_totals(spark, tables_dir, ["month", "species"])
+
+
+def client_spend_by_species(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sale lines and net spend per client and species of the sold-to animal."""
+    return _species_totals(spark, tables_dir, ["client_code", "species", "month"]).where("client_code IS NOT NULL")
+
+
+def _species_totals(spark: SparkSession, tables_dir: str, by: list[str]) -> DataFrame:
     from quayside.plans.clients import latest_snapshot
     rows = _not_cancelled(lake_rows(sale_rows(spark, tables_dir)))
     rows = rows.withColumn("client_code", client_code("Cliente_Tutor")).withColumn(
-        "animal_key", F.lower(F.trim("Animal")))
+        "animal_key", F.lower(F.trim("Animal"))).withColumn("month", month_start("date"))
+    # Lines are added up per client and animal first: the join then meets each animal once a month.
+    rows = rows.groupBy("client_code", "animal_key", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(parse_decimal_comma("Liquido")).alias("net"))
     animals = (latest_snapshot(spark, tables_dir)
                .select(F.col("Cliente_Codigo").alias("client_code"),
                        F.lower(F.trim("Animal")).alias("animal_key"), "Especie")
@@ -313,7 +345,6 @@ def sales_by_species(spark: SparkSession, tables_dir: str) -> DataFrame:
     matched = rows.where(can_match).join(animals, ["client_code", "animal_key"], "left")
     unmatched = rows.where(~can_match).withColumn("species", F.lit(None).cast("string"))
     both = matched.unionByName(unmatched)
-    return (both.groupBy(month_start("date").alias("month"), "species")
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 dec2(F.coalesce(F.sum(parse_decimal_comma("Liquido")), F.lit(0)))
-                 .alias("net_total")))
+    return (both.groupBy(*by)
+            .agg(F.sum("n").alias("n_lines"),
+                 dec2(F.coalesce(F.sum("net"), F.lit(0))).alias("net_total")))
