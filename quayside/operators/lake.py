@@ -122,18 +122,22 @@ def merge_into_day_lake(spark: SparkSession, new_rows: DataFrame, lake_path: str
     """
     names, root = schema.fieldNames(), lake_path.rstrip("/")
     new_rows = new_rows.select(names)
-    load = new_rows.agg(F.regexp_replace(F.max(order_col).cast("string"), r"\D", "")).first()[0]
+    load, own_days = new_rows.agg(F.regexp_replace(F.max(order_col).cast("string"), r"\D", ""),
+                                  F.collect_set(date_col)).first()
     if load is None:
         return []
     held = [*keys, order_col, date_col]
     own = new_rows.select(held).distinct()
     own.write.mode("overwrite").parquet(f"{root}-loads/load={load}")
-    loads = spark.read.parquet(f"{root}-loads").select(held)
+    loads = spark.read.schema(own.schema).parquet(f"{root}-loads")
     newest = loads.groupBy(*keys).agg(F.max(order_col).alias("__latest"))
     current_only = lambda df: df.join(newest, list(keys)).where(F.col(order_col) == F.col("__latest"))
 
-    touched = loads.join(own.select(*keys), list(keys), "left_semi") if clear_left_days else own
-    days = sorted(r[0] for r in touched.select(date_col).distinct().collect() if r[0])
+    days = set(own_days)
+    if clear_left_days:
+        touched = loads.join(own.select(*keys), list(keys), "left_semi").where(F.col(date_col).isNotNull())
+        days |= {r[0] for r in touched.select(date_col).distinct().collect()}
+    days = sorted(days)
     folders = _day_folders(spark, root, date_col)
     folders = {d.isoformat(): folders[d.isoformat()] for d in days if d.isoformat() in folders}
     emptied = []
