@@ -2,8 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+#: Text bytes that a worker takes apart at a time, unless one text has more.
+PORTION = 4 << 20
+
+
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have about ``PORTION`` bytes at most.
+
+    A text taken apart into words or hashes needs many times its own memory.
+    """
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False),
+                         dtype=np.int64) // PORTION
+        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            yield batch.slice(a, b - a)
 
 
 def byte_texts(column: pa.Array) -> pa.LargeBinaryArray:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quayside.llm.batches import byte_texts, flat_bytes, record_batch
+from quayside.llm.batches import byte_texts, flat_bytes, portions, record_batch
 from quayside.llm.repeats import covered, repeated_spans
 
 #: A random value for each byte.
@@ -108,7 +108,7 @@ def without_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
     spans = repeated_spans(docs, _read, interval_owners, window, GROUP, unit_bytes=1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             kept, counts = [], []
             for text, found in zip(byte_texts(batch.column("text")).to_pylist(), batch.column("spans").to_pylist()):
                 if not found:

@@ -9,9 +9,9 @@ minimiser form a run.
    range.  Those seen in two documents set a bit of a filter whose size is bounded; when it fills
    up, more windows travel, and none is missed.
 2. Runs of windows that pass the filter travel to the bucket of their minimiser as one packed string each.
-   Of equal strings in a batch only the one from the least document travels; the others are
-   known to repeat it.  So a passage shared by a third of all documents reaches its bucket once
-   per batch, not once per document.
+   A string that a task has met in an earlier document is known to repeat it and stays.  So a
+   passage shared by a third of all documents reaches its bucket a few times per task, not once
+   per document.
 3. Each bucket finds, for every window, the least document that holds it.  Windows of later
    documents become spans of repeated units.
 """
@@ -26,8 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import longs, record_batch
+from quayside.llm.batches import longs, portions, record_batch
 
+#: Bytes of strings that a task remembers before it starts anew.
+REMEMBERED = 16 << 20
 #: Window starts that are hashed at a time, so that the arrays stay in the processor's cache.
 SLICE = 1 << 18
 #: The filter takes 2**30 bits (128 MB) at most.
@@ -104,7 +106,7 @@ def _filter_bits(docs: DataFrame, read: Callable, unit_bytes: int, window: int,
     parts = max(4, size - 21)
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             units, offsets, _ = read(batch)
             doc, _, _, h = runs(units, offsets, window, group)
             if not len(h):
@@ -184,7 +186,9 @@ def repeated_spans(docs: DataFrame, read: Callable, owners: Callable, window: in
     n_buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
 
     def travelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        least: dict[bytes, int] = {}
+        size_of_least = 0
+        for batch in portions(batches):
             units, offsets, pack = read(batch)
             _, starts, n, h = runs(units, offsets, window, 2 * group)
             slot = (h >> np.uint64(64 - size)).astype(np.int64)
@@ -192,9 +196,14 @@ def repeated_spans(docs: DataFrame, read: Callable, owners: Callable, window: in
             doc, starts, n, h = runs(units, offsets, window, group, _inside(starts[hit], n[hit], len(units)))
             ids = longs(batch.column("doc_id"))[doc]
             strings = [pack(a, b) for a, b in zip(starts.tolist(), (starts + n + window - 1).tolist())]
-            least: dict[bytes, int] = {}
+            if size_of_least > REMEMBERED:
+                least.clear()
+                size_of_least = 0
             for s, i in zip(strings, ids.tolist()):
-                if least.setdefault(s, i) > i:
+                if s not in least:
+                    size_of_least += len(s)
+                    least[s] = i
+                elif least[s] > i:
                     least[s] = i
             known = np.fromiter(map(least.__getitem__, strings), np.int64, len(strings)) < ids
             yield record_batch(

@@ -14,13 +14,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from quayside.llm.batches import byte_texts, record_batch
+from quayside.llm.batches import byte_texts, portions, record_batch
 from quayside.llm.repeats import covered, repeated_spans
 
 #: Words that a minimiser spans.
 GROUP = 8
 #: Word hashes a worker keeps before it starts anew.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 250_000
 
 
 class _WordHashes(dict):
@@ -83,7 +83,7 @@ def without_repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
     spans = repeated_spans(docs, _read, window_owners, window, GROUP, unit_bytes=6)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             kept, n_words, n_removed = [], [], []
             for text, found in zip(byte_texts(batch.column("text")).to_pylist(), batch.column("spans").to_pylist()):
                 words = text.split()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
+from quayside.llm.batches import PORTION, portions
 from quayside.llm.byte_repeats import without_repeated_bytes
 from quayside.llm.word_repeats import without_repeated_words
 
@@ -85,3 +87,12 @@ def test_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert without_repeated_bytes(docs).collect() == []
     assert without_repeated_words(docs).collect() == []
+
+
+def test_portions_keep_every_row():
+    """Made-up lengths: empty, null and over a whole portion."""
+    texts = ["a" * (PORTION // 3)] * 7 + [None, "", "b" * (2 * PORTION), "c"]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "doc_id": range(len(texts))})
+    parts = list(portions([batch.slice(0, 0), batch]))
+    assert [i for p in parts for i in p["doc_id"].to_pylist()] == list(range(len(texts)))
+    assert all(len(p) < 2 or sum(len(t or "") for t in p["text"].to_pylist()[1:]) <= PORTION for p in parts)
