@@ -21,7 +21,7 @@ from quayside.functions.cleaning import dec2, null_tokens, parse_day_first_time,
 from quayside.operators import lake
 from quayside.operators.writers import write_parquet
 from quayside.sources import landed
-from quayside.streaming.upserts import _exists, merge_latest, run_available, stream_files
+from quayside.streaming.upserts import _exists, merge_latest, run_available, staged, stream_files
 
 log = logging.getLogger(__name__)
 
@@ -111,15 +111,7 @@ def merge_sales_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id
     touched = win_rows.select("date")
     if old_days is not None:
         touched = touched.unionByName(old_days)
-    touched = touched.distinct()
-    # Keep the touched days of every attempt of this batch, so a retry refreshes them all.
-    touched_dir = f"{root}/touched/batch={batch_id}"
-    if _exists(spark, touched_dir):
-        touched = touched.unionByName(spark.read.parquet(touched_dir)).distinct()
-    touched.write.mode("overwrite").parquet(touched_dir + "_new")
-    touched = spark.read.parquet(touched_dir + "_new")
-    touched.write.mode("overwrite").parquet(touched_dir)
-    touched = spark.read.parquet(touched_dir)
+    touched = staged(touched.distinct(), f"{root}/touched/batch={batch_id}")
 
     placeholders = touched.select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in batch.schema.fields],
@@ -132,9 +124,7 @@ def merge_sales_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id
     content = parts[0]
     for p in parts[1:]:
         content = content.unionByName(p)
-    staging = f"{root}/staging/batch={batch_id}"
-    write_parquet(content, staging, partition_by=["date"])
-    write_parquet(spark.read.schema(schema).parquet(staging), state, partition_by=["date"])
+    write_parquet(staged(content, f"{root}/staging/batch={batch_id}"), state, partition_by=["date"])
 
     fresh = spark.read.schema(schema).parquet(state).join(touched, "date", "left_semi")
     day_figures = _figures(fresh.where(F.col(_PLACEHOLDER).isNull() & F.col("date").isNotNull()))
@@ -143,9 +133,7 @@ def merge_sales_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id
              .select("date", F.lit(0).cast("long").alias("n_sales"),
                      F.lit(0).cast("long").alias("n_lines"),
                      F.lit(0).cast("decimal(18,2)").alias("total")))
-    fig_staging = f"{root}/figures-staging/batch={batch_id}"
-    write_parquet(day_figures.unionByName(empty), fig_staging, partition_by=["date"])
-    write_parquet(spark.read.parquet(fig_staging), figures, partition_by=["date"])
+    write_parquet(day_figures.unionByName(empty), figures, partition_by=["date"])
 
 
 def stream_sales_days(spark: SparkSession, source_dir: str, sales_schema: StructType,
