@@ -34,12 +34,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the byte strings that earlier ones hold; parts of characters go too."""
-    text = F.expr("try_validate_utf8(cast(kept as string))")
-    left = without_repeated_bytes(docs).select("doc_id", text.alias("left_text"))
-    return (docs.drop("text", "n_chars").join(left, "doc_id")
-                .select("doc_id", F.col("left_text").alias("text"), "lang", "source",
-                        F.length("left_text").cast("long").alias("n_chars")))
+    """Documents without the byte strings that earlier ones hold; characters that a cut parts go whole."""
+    left = without_repeated_bytes(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
+    return (docs.select("doc_id", "lang", "source").join(left, "doc_id")
+                .withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -63,7 +61,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The packed sequences of ``<tables_dir>/documents.parquet``."""
+    """The packed sequences of ``<tables_dir>/documents.parquet``.
+
+    Rows without an id can't be told apart and go in the first stage, as do null texts, which fail
+    the quality rules.  Of rows with the same id one stays.  Columns beside those of documents are
+    left behind, and an empty table gives no sequences.
+    """
     docs, folder = load_table(spark, tables_dir, "documents"), new_work_dir(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{k}")

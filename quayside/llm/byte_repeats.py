@@ -93,12 +93,13 @@ def interval_owners(strings: list[bytes], least: np.ndarray, window: int) -> np.
     return owner[whole]
 
 
-def without_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
+def without_repeated_bytes(docs: DataFrame, window: int = 50, whole_characters: bool = False) -> DataFrame:
     """``(doc_id, kept, n_bytes, n_removed, n_spans)`` for every row of ``docs``.
 
     A byte goes if a string of ``window`` bytes covers it that also starts in a document with a
     smaller ``doc_id``, judged on the texts as given.  ``kept`` holds the remaining bytes; a cut
-    may part a character of several bytes.  ``n_spans`` counts the maximal removed runs.
+    may part a character of several bytes, unless ``whole_characters`` has all of its bytes go.
+    ``n_spans`` counts the maximal removed runs.
 
     A null text is empty, texts shorter than the window stay whole, rows without an id stay as
     they are, and a repeated row gives its result again (its own id is not smaller).  Other
@@ -115,8 +116,11 @@ def without_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
                     kept.append(text)
                     counts.append((len(text), 0, 0))
                     continue
-                gone = covered(found, len(text))
-                kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
+                data, gone = np.frombuffer(text, np.uint8), covered(found, len(text))
+                if whole_characters:
+                    character = np.cumsum((data & 0xC0) != 0x80)
+                    gone = (np.bincount(character, gone) > 0)[character]
+                kept.append(data[~gone].tobytes())
                 counts.append((len(text), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())))
             n = np.array(counts, np.int64).reshape(-1, 3)
             yield record_batch(doc_id=batch.column("doc_id"), kept=pa.array(kept, pa.binary()),
