@@ -6,9 +6,10 @@ from __future__ import annotations
 
 import logging
 import sys
+from urllib.parse import quote
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, LongType, StringType, StructField, StructType)
 
@@ -67,7 +68,8 @@ def arrow_address(path: str, default: str) -> str:
 def write_bytes(path: str, content: bytes, default: str) -> None:
     """Write a file from within a task, its folders included."""
     import pyarrow.fs as pafs
-    fs, inner = pafs.FileSystem.from_uri(arrow_address(path, default))
+    # Arrow decodes the address again, so names with spaces, accents or percent signs stay theirs.
+    fs, inner = pafs.FileSystem.from_uri(quote(arrow_address(path, default), safe="/:@=+,;!$&'()*"))
     fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(inner) as out:
         out.write(content)
@@ -96,6 +98,36 @@ def write_files(df: DataFrame, destination: str = "destination",
     return pairs.mapInPandas(_blob_writer(default_file_system(df.sparkSession)), _WRITTEN)
 
 
+def run_copies(copies: DataFrame) -> None:
+    """Carry out the copies of ``write_files`` without bringing a row per file to the driver."""
+    copies.write.format("noop").mode("overwrite").save()
+
+
+def in_files(lake_df: DataFrame, max_rows: int, date_col: str) -> DataFrame:
+    """``lake_df`` dealt to tasks so that each day fills its files with ``max_rows`` rows.
+
+    A day with more rows is parted: rows are ranked within hash groups of the day, and the sizes of
+    the groups before them turn that into a rank within the day, so no task sees the whole day.
+    Every part but a day's last has exactly ``max_rows`` rows, so parts that meet in one task still
+    give the right number of files.
+    """
+    columns, days = lake_df.columns, lake_df.groupBy(date_col).agg(F.count("*").alias("__rows"))
+    large = [r[0] for r in days.where(F.col("__rows") > max_rows).select(date_col).collect()]
+    if not large:
+        return lake_df.repartition(date_col)
+    is_large = F.coalesce(F.col(date_col).isin(large), F.lit(False))
+    row = F.xxhash64(*(F.col(f"`{c}`") for c in columns))
+    grouped = lake_df.where(is_large).withColumn("__row", row).withColumn("__group", F.pmod("__row", F.lit(1024)))
+    before = (grouped.groupBy(date_col, "__group").agg(F.count("*").alias("__n"))
+              .withColumn("__before", F.sum("__n").over(Window.partitionBy(date_col).orderBy("__group")) - F.col("__n")))
+    own = F.row_number().over(Window.partitionBy(date_col, "__group").orderBy("__row")) - 1
+    parted = (grouped.withColumn("__own", own).join(before, [date_col, "__group"])
+              .withColumn("__part", F.floor((F.col("__own") + F.col("__before")) / max_rows)))
+    rest = lake_df.where(~is_large).withColumn("__part", F.lit(0).cast("long"))
+    return (parted.select(*columns, "__part").unionByName(rest)
+            .repartition(date_col, "__part").select(columns))
+
+
 def compact_day_lake(spark: SparkSession, lake_df: DataFrame, lake_path: str,
                      staging_path: str, max_rows: int = 1_000_000,
                      date_col: str = "date") -> None:
@@ -105,12 +137,12 @@ def compact_day_lake(spark: SparkSession, lake_df: DataFrame, lake_path: str,
     from those finished files by dynamic partition overwrite, so a reader sees either the old
     day or the new one, never a partial day.
     """
-    one_task_per_day = lake_df.repartition(date_col)
-    (one_task_per_day.write.mode("overwrite").partitionBy(date_col)
+    (in_files(lake_df, max_rows, date_col).write.mode("overwrite").partitionBy(date_col)
      .option("maxRecordsPerFile", str(max_rows))
      .options(**_canonical()).csv(staging_path))
     staged = spark.read.options(**_canonical_read()).schema(lake_df.schema).csv(staging_path)
-    (staged.repartition(date_col).write.mode("overwrite").partitionBy(date_col)
+    whole_files = staged.withColumn("__file", F.input_file_name()).repartition(date_col, "__file").drop("__file")
+    (whole_files.write.mode("overwrite").partitionBy(date_col)
      .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", str(max_rows))
      .options(**_canonical()).csv(lake_path))
 

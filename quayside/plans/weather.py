@@ -8,6 +8,7 @@ latest fetch of a day holds its current values.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -288,11 +289,16 @@ def land_projections(landed: DataFrame, root: str) -> None:
 
 def weekly_load(spark: SparkSession, cities: DataFrame, template: str, root: str,
                 start: str = "2025-01-01", as_of: str = "2027-01-04",
-                secret: str = "") -> DataFrame:
+                secret: str = "", refetch: DataFrame | None = None) -> DataFrame:
     """One weekly weather load under ``root``: request every pending city-week, land the
-    responses and their projections, publish them as all-text ORC by city and week (a
-    refetched week replaces its folder), check the published rows, then build the summary and
-    export it as Parquet to ``<root>/exports/weather_summary``.  Returns the summary."""
+    responses and their projections, publish them as all-text ORC by city and week, check the
+    published rows, then build the summary and export it as Parquet to
+    ``<root>/exports/weather_summary``.  Returns the summary.
+
+    ``refetch`` lists weeks ``(city, semana)`` to request again although they are loaded.  Each run
+    lands in its own folder and replaces only the weeks it has fetched; a refetched week without a
+    response keeps its rows.
+    """
     from quayside.operators import quality
     from quayside.operators.publish import publish_key_week_orc, read_key_week_orc
     from quayside.streaming.upserts import _exists
@@ -302,7 +308,9 @@ def weekly_load(spark: SparkSession, cities: DataFrame, template: str, root: str
     else:
         loaded = spark.createDataFrame([], "city string, semana date")
     pending = pending_weeks(cities, loaded, start, as_of)
-    land = f"{root}/landing"
+    if refetch is not None:
+        pending = pending.unionByName(refetch.select("city", "semana")).distinct()
+    land = f"{root}/landing/run={uuid.uuid4().hex}"
     landed = fetch_weeks(spark, requests_from_template(pending, template), land, secret)
     land_projections(landed, f"{root}/projections")
     publish_key_week_orc(landed.select("city", "semana", *FEED_COLUMNS), lake_path)

@@ -19,6 +19,7 @@ from pyspark.sql.types import (BinaryType, DateType, LongType, StringType, Struc
 
 from quayside.functions.cleaning import dec2, null_tokens, parse_day_first_time, parse_decimal_comma
 from quayside.operators import lake
+from quayside.operators.publish import run_copies
 from quayside.operators.writers import write_parquet
 from quayside.sources import landed
 from quayside.streaming.upserts import _exists, merge_latest, run_available, staged, stream_files
@@ -45,7 +46,7 @@ def ingest_new_sales_files(spark: SparkSession, source_dir: str, root: str,
         files = batch.where(F.col("file_name").startswith("Vendas_")
                             & F.col("file_name").endswith(".csv"))
         copies = f"{root}/utf8/batch={batch_id}"
-        landed.write_utf8_copies(files, copies, for_parsing=True).collect()
+        run_copies(landed.write_utf8_copies(files, copies, for_parsing=True))
         if not _exists(spark, copies):
             return
         parsed = landed.parse_utf8_copies(spark, copies, ";")
