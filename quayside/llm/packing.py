@@ -46,13 +46,16 @@ class Encoder(dict):
     """Token ids of texts as little-endian 32-bit numbers, remembering each word.
 
     Words begin at single spaces, where a byte-level vocabulary never merges across; a text with
-    longer runs of white space is encoded in one piece.
+    longer runs of white space is encoded in one piece.  A text with the string of an added token,
+    such as ``<|endoftext|>``, goes through the tokenizer itself, which has an id for it.
     """
 
     def __init__(self, tokenizer_path: str) -> None:
         super().__init__()
+        self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, special_tokens={},
-                                           mergeable_ranks=byte_ranks(Tokenizer.from_file(tokenizer_path)))
+                                           mergeable_ranks=byte_ranks(self._tokenizer))
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
@@ -62,6 +65,8 @@ class Encoder(dict):
         return value
 
     def __call__(self, text: str) -> bytes:
+        if any(token in text for token in self._added):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *words = text.split(" ")
         if any(not w or w[0].isspace() or w[-1].isspace() for w in words) or first[-1:].isspace():
             return self._ids(text)
@@ -145,8 +150,8 @@ def packed(docs: DataFrame, tokenizer_path: str, size: int = 2048) -> DataFrame:
     little-endian 32-bit numbers, and ``doc_tokens``, the document's length.  Sequences hold at
     most ``size`` tokens without gaps from offset 0.
 
-    A null or empty text is the end-of-document id alone.  Strings that look like special tokens
-    are ordinary text.  Repeated rows and rows without an id are packed like any other; other
+    A null or empty text is the end-of-document id alone.  Strings of added
+    tokens have those tokens' ids.  Repeated rows and rows without an id are packed like any other; other
     columns are ignored; an empty table gives an empty result.
     """
     found = cut_lineage(pieces(docs, tokenizer_path, size))

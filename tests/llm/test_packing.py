@@ -19,7 +19,6 @@ ODD = ["", " ", "a", " a", "a ", "a  b", "a\n b", "don't  'll\t\tx", "Ünï  ç
 
 def test_ids():
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     encode, rnd = Encoder(PATH), random.Random(0)
     texts = ODD + ["".join(rnd.choices("ab é\n\t'sS1,  ", k=40)) for _ in range(2000)]
     for text in texts:
@@ -46,7 +45,6 @@ def test_round_trip(spark):
                                  "doc_id long, text string, offset int")
     got = packed(docs, PATH, 128).collect()
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     covered, sequences = defaultdict(int), defaultdict(list)
     for r in got:
         ids = tokenizer.encode((texts[r.doc_id] if r.doc_id is not None else "x") or "", add_special_tokens=False).ids + [1]
