@@ -4,7 +4,8 @@ Pages of one host are merged into a site style tree: for each branch of elements
 and class names), how many distinct pages have it, with which arrangement of children and with
 which text.  The entropy of both tells a branch that looks and reads the same everywhere, such as
 a notice, from one that carries content.  Branches of low importance go from each page, besides
-those that their tag, class or role marks as menus, forms, adverts, comments and the like.
+those that their tag, class or role marks as menus, forms, adverts, comments and the like.  Such a
+mark is passed over where it would take most of a page's text.
 """
 
 from __future__ import annotations
@@ -37,8 +38,9 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
          "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "select", "article", "main", "section", "div", "body", "td", "th"}
-NOISE_TAGS = {"nav", "footer", "aside", "form", "noscript", "template", "svg", "button", "select", "dialog", "menu", "head", "object",
-              "canvas", "audio", "video", "math"}
+NOISE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+#: Elements that are not part of the text that readers see.
+UNSEEN_TAGS = {"noscript", "template", "svg", "head", "object", "canvas", "audio", "video", "math"}
 NOISE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alertdialog", "alert", "menu",
                "menubar", "toolbar"}
 NOISE_WORDS = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo",
@@ -46,65 +48,117 @@ NOISE_WORDS = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "ad
                "subscribe", "subscription", "signup", "login", "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb",
                "breadcrumbs", "pagination", "pager", "footer", "masthead", "comment", "comments", "disqus", "respond", "replies",
                "share", "sharing", "social", "related", "recommended", "popup", "modal", "overlay", "widget", "toolbar"}
+#: Readers' remarks can be longer than the text that they are about.
+REMARK_WORDS = {"comment", "comments", "disqus", "respond", "replies"}
 #: Words that mark noise outside an article, where they don't belong to its title.
 OUTER_WORDS = {"header", "topbar"}
 CONTAINERS = {"div", "section", "ul", "ol", "dl", "table", "header", "figure", "blockquote", "center", "fieldset", "details"}
 
 
 class _Element:
-    __slots__ = ("tag", "path", "dropped", "inside", "begin", "children")
+    __slots__ = ("tag", "path", "parent", "marks", "unseen", "link", "article", "begin", "children")
 
-    def __init__(self, tag: str, path: str, dropped: bool, inside: bool, begin: int) -> None:
-        self.tag, self.path, self.dropped, self.inside, self.begin, self.children = tag, path, dropped, inside, begin, []
+    def __init__(self, tag: str, path: str, parent: _Element | None, marks: frozenset[str], unseen: bool, link: bool,
+                 article: _Element | None, begin: int) -> None:
+        self.tag, self.path, self.parent, self.marks, self.unseen, self.link = tag, path, parent, marks, unseen, link
+        self.article, self.begin, self.children = article, begin, []
 
 
-def _labelled(tag: str, attributes: str, inside: bool) -> tuple[str, bool, bool]:
-    """An element's label in its path, whether it is noise, and whether it holds the article."""
-    names, noise, holds = [], tag in NOISE_TAGS or (tag == "header" and not inside), tag in ("article", "main")
+def _labelled(tag: str, attributes: str, inside: bool) -> tuple[str, frozenset[str], bool, bool]:
+    """An element's label in its path, what marks it as noise, whether it is unseen, and whether it holds the article."""
+    names, unseen, holds = [], tag in UNSEEN_TAGS, tag in ("article", "main")
+    marks = {f"<{tag}>"} if tag in NOISE_TAGS or (tag == "header" and not inside) else set()
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name in ("class", "id"):
-            words = re.findall("[a-z]+", value)
-            names += words
-            marked = {w for before, w in zip(["", *words], words) if before not in ("has", "with", "no")}
-            noise |= tag not in ("html", "body", "main") and bool(
-                marked & NOISE_WORDS or not inside and marked & OUTER_WORDS)
+            before = ""
+            for whole in value.split():
+                words = re.findall("[a-z]+", whole)
+                names += words
+                marked = {w for last, w in zip([before, *words], words) if last not in ("has", "with", "no")}
+                before = words[-1] if words else before
+                if tag not in ("html", "body", "main") and (marked & NOISE_WORDS or not inside and marked & OUTER_WORDS):
+                    marks.add(whole)
         elif name == "role":
-            noise, holds = noise or value in NOISE_ROLES, holds or value == "main"
+            holds = holds or value == "main"
+            if value in NOISE_ROLES:
+                marks.add(f"role={value}")
         elif name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", ""):
-            noise = True
-    return ".".join([tag, *names]), noise, holds
+            unseen = True
+    return ".".join([tag, *names]), frozenset(marks), unseen, holds
+
+
+def _noise(element: _Element | None, passed: set[str]) -> _Element | None:
+    """The outermost element around and with this one that has a mark that isn't passed over."""
+    found = None
+    while element:
+        if element.marks - passed:
+            found = element
+        element = element.parent
+    return found
+
+
+def _passed_marks(blocks: list[tuple[str, _Element, int]]) -> set[str]:
+    """Marks that would take more of the text outside links than they leave."""
+    passed: set[str] = set()
+    while True:
+        left, taken = 0, {}
+        noise = {element: _noise(element, passed) for _, element, _ in blocks}
+        for _, element, size in blocks:
+            if found := noise[element]:
+                taken[found.marks] = taken.get(found.marks, 0) + size
+            else:
+                left += size
+        remarks = lambda marks: any(REMARK_WORDS & {*re.findall("[a-z]+", m)} for m in marks)
+        most = max((m for m in taken if not left or not remarks(m)), key=taken.__getitem__, default=None)
+        if most is None or taken[most] <= left:
+            return passed
+        passed |= most
+
+
+def _main_blocks(blocks: list[tuple[str, _Element, int]]) -> list[str]:
+    """The blocks in marked articles, or all where none is marked."""
+    return [text for text, element, _ in blocks if element.article] or [text for text, *_ in blocks]
 
 
 def read_page(page: str, low: frozenset[str] = frozenset()) -> tuple[str, list[tuple[str, str, str]]]:
     """A page's main text without the branches in ``low``, and its branches.
 
-    A branch is ``(path, tags of its children, text)``; those within noise are left out.
+    A branch is ``(path, tags of its children, text)``; a branch of noise has all of its text, others
+    have theirs without the noise in them.
     """
-    stack = [_Element("", "", False, False, 0)]
-    blocks: list[tuple[str, bool]] = []
-    branches: list[tuple[str, str, str]] = []
+    stack = [_Element("", "", None, frozenset(), False, False, None, 0)]
+    blocks: list[tuple[str, _Element, int]] = []
+    containers: list[tuple[_Element, int]] = []
     line: list[str] = []
+    linked = 0
 
     def end_block() -> None:
+        nonlocal linked
         if line:
             text = " ".join(html.unescape("".join(line)).split())
             if text:
-                blocks.append((text, stack[-1].inside))
+                blocks.append((text, stack[-1], max(len(text) - linked, 0)))
             line.clear()
+        linked = 0
+
+    def add(text: str) -> None:
+        nonlocal linked
+        line.append(text)
+        linked += len(text) if stack[-1].link else 0
 
     def close(depth: int) -> None:
         while len(stack) > depth:
             if stack[-1].tag not in INLINE:
                 end_block()
             element = stack.pop()
-            if element.tag in CONTAINERS and not element.dropped:
-                branches.append((element.path, " ".join(element.children), "\n".join(t for t, _ in blocks[element.begin:])))
+            if element.tag in CONTAINERS and not element.unseen:
+                containers.append((element, len(blocks)))
 
     at = 0
     while found := TAG.search(page, at):
-        if found.start() > at and not stack[-1].dropped:
-            line.append(page[at:found.start()])
+        if found.start() > at and not stack[-1].unseen:
+            add(page[at:found.start()])
         at = found.end()
         tag = (found[2] or "").lower()
         if not tag:
@@ -138,15 +192,23 @@ def read_page(page: str, low: frozenset[str] = frozenset()) -> tuple[str, list[t
         parent.children.append(tag)
         if tag in VOID:
             continue
-        label, noise, holds = _labelled(tag, found[3], parent.inside)
+        label, marks, unseen, holds = _labelled(tag, found[3], parent.article is not None)
         path = parent.path if tag in INLINE else f"{parent.path}>{label}"
-        stack.append(_Element(tag, path, parent.dropped or noise or path in low, parent.inside or holds and not noise, len(blocks)))
-    if not stack[-1].dropped:
-        line.append(page[at:])
+        if tag in INLINE:  # part of a block, which goes without it
+            unseen, marks = unseen or bool(marks), frozenset()
+        element = _Element(tag, path, parent, marks, parent.unseen or unseen or path in low, parent.link or tag == "a", parent.article, len(blocks))
+        if holds and not element.article:
+            element.article = element
+        stack.append(element)
+    if not stack[-1].unseen:
+        add(page[at:])
     close(1)
     end_block()
-    own = [text for text, inside in blocks if inside] or [text for text, _ in blocks]
-    return "\n".join(own), branches
+    passed = _passed_marks(blocks)
+    noise = {element: _noise(element, passed) for element in {e for _, e, _ in blocks} | {e for e, _ in containers}}
+    branches = [(e.path, " ".join(e.children), "\n".join(text for text, own, _ in blocks[e.begin:end] if noise[e] or not noise[own]))
+                for e, end in containers]
+    return "\n".join(_main_blocks([b for b in blocks if not noise[b[1]]])), branches
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:

@@ -17,6 +17,12 @@ from quayside.llm.main_text import main_text, read_page
     ("<table><tr><td>a<td>b<tr><td>c</table><form>q</form><p hidden>h</p><p style='display: none'>i</p>1 < 2", "a\nb\nc\n1 < 2"),
     ("<body class='no-sidebar with-ads'><div class='has-sidebar'><p title='a > b'>kept</p></div></body>", "kept"),
     ("<article><p>open <script>never closed", "open"),
+    ("<form><nav><a>menu</a></nav><div class='left-sidebar-layout'><p>A long story here.</p><div class=sidebar>news</div></div></form>",
+     "A long story here."),
+    ("<div class='elementor-widget top'><h1>Title</h1></div><div class=elementor-widget><p>The text of the page.</div><footer>end</footer>",
+     "Title\nThe text of the page."),
+    ("<p>One <span class=share>send</span>two.</p>", "One two."),
+    ("<p>Short.</p><div id=comments>A remark that is much longer than the text.</div>", "Short."),
 ])
 def test_pages(page, text):
     assert read_page(page)[0] == text
