@@ -117,8 +117,12 @@ def _passed_marks(blocks: list[tuple[str, _Element, int]]) -> set[str]:
 
 
 def _main_blocks(blocks: list[tuple[str, _Element, int]]) -> list[str]:
-    """The blocks in marked articles, or all where none is marked."""
-    return [text for text, element, _ in blocks if element.article] or [text for text, *_ in blocks]
+    """The blocks in marked articles, unless more text lies outside; several short articles are then teasers."""
+    inside = sum(size for _, element, size in blocks if element.article)
+    articles = {element.article for _, element, _ in blocks if element.article}
+    if articles and 2 * inside >= sum(size for *_, size in blocks):
+        return [text for text, element, _ in blocks if element.article]
+    return [text for text, element, _ in blocks if len(articles) < 2 or not element.article]
 
 
 def read_page(page: str, low: frozenset[str] = frozenset()) -> tuple[str, list[tuple[str, str, str]]]:
@@ -239,8 +243,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages``, which holds ``page_id``, ``url`` and ``html``.
 
     ``text`` has the blocks of the article in page order, one to a line, with character references
-    decoded and white space within a block turned into one space.  Pages that mark no article
-    give all blocks that are left.  A null or empty page has an empty text; pages whose url is
+    decoded and white space within a block turned into one space.  Pages that mark no article, or
+    have most of their text outside, give the other blocks too.  A null or empty page has an empty text; pages whose url is
     null or has no host form a site together.  Repeated rows give their result again; other
     columns are ignored; an empty table gives an empty result.
     """

@@ -23,6 +23,8 @@ from quayside.llm.main_text import main_text, read_page
      "Title\nThe text of the page."),
     ("<p>One <span class=share>send</span>two.</p>", "One two."),
     ("<p>Short.</p><div id=comments>A remark that is much longer than the text.</div>", "Short."),
+    ("<div><p>The main text stands in a plain branch.</div><article>teaser one</article><article>teaser two</article>",
+     "The main text stands in a plain branch."),
 ])
 def test_pages(page, text):
     assert read_page(page)[0] == text
