@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.alignment import token_links
 from quayside.llm.byte_repeats import without_repeated_bytes
+from quayside.llm.filter_audit import filter_interactions
 from quayside.llm.languages import identified
 from quayside.llm.likelihood import scored
 from quayside.llm.main_text import main_text
@@ -16,6 +18,7 @@ from quayside.llm.near_copies import near_copy_groups
 from quayside.llm.neighbours import nearest
 from quayside.llm.packing import packed
 from quayside.llm.perplexity import quality
+from quayside.llm.secret_scan import secrets
 from quayside.llm.word_repeats import without_repeated_words
 from quayside.workspace import load_table
 
@@ -76,3 +79,21 @@ def likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces with their places in sequences of 2048 tokens."""
     return packed(load_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_links(load_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                       os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order of applying them."""
+    return filter_interactions(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels"))
+
+
+def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document: counts and a digest of the base kinds, and all places."""
+    return secrets(load_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
