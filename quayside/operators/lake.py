@@ -6,7 +6,9 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from quayside.operators.writers import write_canonical
 from quayside.sources.csv import CANONICAL, read_options
+from quayside.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -73,11 +76,18 @@ def write_day_lake(dated: DataFrame, path: str, text_col: str,
     return counts
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``."""
+    return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _day_folders(spark: SparkSession, path: str, date_col: str) -> dict[str, str]:
     """The lake's day folders by ISO day; anything else in the lake is left out."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root, fs = _hadoop_path(spark, path), file_system(spark, path)
     if not fs.exists(root):
         return {}
     out = {}
@@ -106,51 +116,102 @@ def read_day_lake(spark: SparkSession, path: str, schema: StructType, date_col:
     return df
 
 
-def merge_into_day_lake(spark: SparkSession, new_rows: DataFrame, lake_path: str,
-                        schema: StructType, keys: Sequence[str], order_col: str,
-                        date_col: str = "date", clear_left_days: bool = False) -> list:
-    """Load one more extraction into a day lake, rewriting only the days it has rows on.
+def replace_days(spark: SparkSession, rows: DataFrame, lake_path: str, days: Sequence[date] = (),
+                 date_col: str = "date", beside: dict[str, DataFrame] | None = None) -> None:
+    """Replace whole days of a lake by ``rows``: every day that ``rows`` or ``days`` name.
 
-    ``<lake>-loads`` beside the lake records which extraction held which key on which day, rows
-    without a day included.  So a rewritten day keeps exactly the rows of keys that no later
-    extraction held anywhere, plus this extraction's rows for that day.  Loading the same
-    extraction twice gives the same lake.
+    A day left without rows keeps an empty file.  ``beside`` holds tables that change together with
+    the lake; each replaces ``<lake>-<name>``.
 
-    A key that moved to another day leaves its old rows in a day that nothing else touches;
-    ``clear_left_days`` rewrites those days too, which makes the lake equal to one load of all
-    extractions at once.  Returns the rewritten days.
+    Nothing in the lake changes before all of it is written to ``<lake>-pending``.  A crash while the
+    lake is being replaced leaves that copy, and the next replacement publishes it first, so no row is
+    lost; a crash before leaves the lake as it was.
+    """
+    publish_pending(spark, lake_path, date_col)
+    pending = f"{lake_path.rstrip('/')}-pending/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{pending}/rows")
+    for name, table in (beside or {}).items():
+        table.write.parquet(f"{pending}/beside/{name}")
+    # Written last: with it the copy is whole.
+    spark.createDataFrame([(d,) for d in days], "day date").coalesce(1).write.parquet(f"{pending}/days")
+    _publish(spark, pending, lake_path, date_col)
+    file_system(spark, pending).delete(_hadoop_path(spark, pending), True)
+
+
+def publish_pending(spark: SparkSession, lake_path: str, date_col: str = "date") -> int:
+    """Publish what a crashed ``replace_days`` has finished writing; returns how many copies."""
+    root, n = f"{lake_path.rstrip('/')}-pending", 0
+    fs, path = file_system(spark, root), lambda p: _hadoop_path(spark, p)
+    if not fs.exists(path(root)):
+        return n
+    for status in fs.listStatus(path(root)):
+        pending = f"{root}/{status.getPath().getName()}"
+        if fs.exists(path(f"{pending}/days/_SUCCESS")) and not fs.exists(path(f"{pending}/published")):
+            log.warning("%s was left unpublished by a crash; publishing it now", pending)
+            _publish(spark, pending, lake_path, date_col)
+            fs.mkdirs(path(f"{pending}/published"))
+            n += 1
+    return n
+
+
+def _publish(spark: SparkSession, pending: str, lake_path: str, date_col: str) -> None:
+    rows = spark.read.parquet(f"{pending}/rows")
+    days = {r[0] for r in spark.read.parquet(f"{pending}/days").collect()}
+    write_canonical(rows, lake_path, partition_by=[date_col])
+    if days:
+        emptied = days - {r[0] for r in rows.select(date_col).distinct().collect()}
+        folders = _day_folders(spark, lake_path, date_col)
+        for folder in [folders[d.isoformat()] for d in sorted(emptied) if d.isoformat() in folders]:
+            write_canonical(rows.limit(0).drop(date_col), folder)
+    fs, beside = file_system(spark, pending), _hadoop_path(spark, f"{pending}/beside")
+    for name in [s.getPath().getName() for s in fs.listStatus(beside)] if fs.exists(beside) else []:
+        spark.read.parquet(f"{pending}/beside/{name}").write.mode("overwrite").parquet(f"{lake_path.rstrip('/')}-{name}")
+
+
+def merge_into_day_lake(spark: SparkSession, new_rows: DataFrame, lake_path: str,
+                        schema: StructType, keys: Sequence[str], order_col: str,
+                        date_col: str = "date", clear_left_days: bool = False,
+                        keep_null_keys: bool = False) -> list[date]:
+    """Load more rows into a day lake, each key from the latest extraction that holds it, rewriting
+    only the days that the new rows have.
+
+    ``new_rows`` hold each key from one extraction.  ``<lake>-keys`` beside the lake tells every key's
+    latest extraction and days, keys without a day included, so earlier loads are never read again.
+    Loading the same extraction twice gives the same lake, also after a crash (``replace_days``).
+
+    A key that moved to another day leaves its old rows in a day that nothing else touches.
+    ``clear_left_days`` rewrites exactly the days whose rows change, those included, which makes the
+    lake equal to one load of all extractions at once.  Rows without a key supersede each other like
+    those of any key, unless ``keep_null_keys`` keeps those of every extraction.  Returns the rewritten
+    days.
     """
-    names, root = schema.fieldNames(), lake_path.rstrip("/")
-    new_rows = new_rows.select(names)
-    load, own_days = new_rows.agg(F.regexp_replace(F.max(order_col).cast("string"), r"\D", ""),
-                                  F.collect_set(date_col)).first()
-    if load is None:
-        return []
-    held = [*keys, order_col, date_col]
-    own = new_rows.select(held).distinct()
-    own.write.mode("overwrite").parquet(f"{root}-loads/load={load}")
-    loads = spark.read.schema(own.schema).parquet(f"{root}-loads")
-    newest = loads.groupBy(*keys).agg(F.max(order_col).alias("__latest"))
-    current_only = lambda df: df.join(newest, list(keys)).where(F.col(order_col) == F.col("__latest"))
-
-    days = set(own_days)
-    if clear_left_days:
-        touched = loads.join(own.select(*keys), list(keys), "left_semi").where(F.col(date_col).isNotNull())
-        days |= {r[0] for r in touched.select(date_col).distinct().collect()}
-    days = sorted(days)
-    folders = _day_folders(spark, root, date_col)
-    folders = {d.isoformat(): folders[d.isoformat()] for d in days if d.isoformat() in folders}
-    emptied = []
-    merged = current_only(new_rows.where(F.col(date_col).isNotNull())).select(names)
+    publish_pending(spark, lake_path, date_col)
+    names, known_path = schema.fieldNames(), f"{lake_path.rstrip('/')}-keys"
+    apart = [F.when(F.col(keys[0]).isNull(), F.col(order_col)).alias("__apart")] if keep_null_keys else []
+    key = F.struct(*keys, *apart)
+    held = lambda df: df.groupBy(key.alias("__key")).agg(F.max(order_col).alias("latest"), F.collect_set(date_col).alias("days"))
+    if file_system(spark, known_path).exists(_hadoop_path(spark, known_path)):
+        known = spark.read.parquet(known_path)
+    else:
+        known = held(read_day_lake(spark, lake_path, schema, date_col))
+    before = known.select("__key", F.col("latest").alias("__latest"), F.col("days").alias("__left"))
+    changes = cut_lineage(held(new_rows).join(before, "__key", "left").withColumn(
+        "wins", F.coalesce(F.col("latest") >= F.col("__latest"), F.lit(True))))
+    winners = changes.where("wins").select("__key", "latest", "days")
+
+    moved = F.when(F.col("wins"), F.concat("days", F.coalesce("__left", F.array()))) if clear_left_days else F.col("days")
+    days = sorted(r[0] for r in changes.select(F.explode(moved)).distinct().collect())
+    won = winners.select("__key")
+    merged = (new_rows.where(F.col(date_col).isNotNull()).withColumn("__key", key)
+              .join(won, "__key", "left_semi").select(names))
+    folders = _day_folders(spark, lake_path, date_col)
+    folders = [folders[d.isoformat()] for d in days if d.isoformat() in folders]
     if folders:
-        current = (spark.read.options(**read_options(CANONICAL)).schema(schema)
-                   .option("basePath", root).csv(list(folders.values())))
-        kept = current_only(current).join(own.select(*keys, order_col), [*keys, order_col], "left_anti")
+        there = (spark.read.options(**read_options(CANONICAL)).schema(schema)
+                 .option("basePath", lake_path).csv(folders).withColumn("__key", key))
+        kept = (there.join(won, "__key", "left_anti").join(before, "__key")
+                .where(F.col(order_col) == F.col("__latest")))
         merged = kept.select(names).unionByName(merged)
-        if clear_left_days:
-            filled = {r[0].isoformat() for r in merged.select(date_col).distinct().collect()}
-            emptied = [folder for day, folder in folders.items() if day not in filled]
-    write_canonical(merged, lake_path, partition_by=[date_col])
-    for folder in emptied:
-        write_canonical(spark.createDataFrame([], schema).drop(date_col), folder)
+    keys_now = known.join(won, "__key", "left_anti").unionByName(winners)
+    replace_days(spark, merged, lake_path, days, date_col, {"keys": keys_now})
     return days

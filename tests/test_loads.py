@@ -122,3 +122,44 @@ def test_weather_model_equals_the_weekly_summary(spark, sf0001):
     amounts.createOrReplaceTempView("sale_export")
     got = spark.sql(next(m for m in checks.CLINIC_MODELS if m.name == "stg_sales").sql).select(F.col("net").cast("string")).collect()
     assert [r[0] for r in got] == ["1234.50", None, "7.00", None]
+
+
+def test_a_crash_while_days_are_replaced_loses_nothing(spark, monkeypatch):
+    """The first attempt is made to fail with one day already removed and not yet replaced."""
+    path = tempfile.mkdtemp(prefix="lake-") + "/lake"
+    sales = spark.createDataFrame(SALES, "source_file string, extracted_at timestamp_ntz, Codigo string, Dataehora string")
+    load_extractions(spark, sales.where("source_file = 'run0'"), path, clear_left_days=True)
+    untouched = {f: f.stat().st_mtime_ns for f in Path(path, "date=2026-01-01").iterdir()}
+
+    def crash(df, target, **options):
+        for file in Path(path, "date=2026-01-02").glob("*.csv"):
+            file.unlink()
+        raise OSError("executor lost")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(lake, "write_canonical", crash)
+        load_extractions(spark, sales.where("source_file = 'run1'"), path, clear_left_days=True)
+    assert lake.publish_pending(spark, path) == 1 and lake.publish_pending(spark, path) == 0
+    load_extractions(spark, sales.where("source_file = 'run1'"), path, clear_left_days=True)
+    back = lake.read_day_lake(spark, path, sales_lake_schema(sales))
+    # Sale 1 moved to the 2nd, sale 3 lost its day, and sale 6 moved from the 3rd to the 4th.
+    assert sorted((r.date.day, r.Codigo) for r in back.collect()) == [(1, "2"), (2, "1"), (4, "6")]
+    assert {f for f in Path(path, "date=2026-01-01").iterdir()}.isdisjoint(untouched)  # sale 1 left it
+    kept = {f: f.stat().st_mtime_ns for f in Path(path, "date=2026-01-04").iterdir()}
+    load_extractions(spark, sales.where("source_file = 'run2'"), path, clear_left_days=True)
+    assert {f: f.stat().st_mtime_ns for f in Path(path, "date=2026-01-04").iterdir()} == kept
+    assert [p.name for p in Path(path + "-pending").iterdir()] != [] and len(list(Path(path + "-pending").iterdir())) == 1
+
+
+def test_rows_without_a_code_and_late_extractions(spark):
+    path = tempfile.mkdtemp(prefix="lake-") + "/lake"
+    rows = [("run1", RUNS[1], None, "01/01/2026 09:00"), ("run1", RUNS[1], "1", "01/01/2026 09:00"), ("run0", RUNS[0], None, "01/01/2026 10:00"),
+            ("run0", RUNS[0], "1", "03/01/2026 10:00"), ("run0", RUNS[0], "2", "03/01/2026 10:00")]
+    sales = spark.createDataFrame(rows, "source_file string, extracted_at timestamp_ntz, Codigo string, Dataehora string")
+    dated = sales.withColumn("date", F.to_date(F.try_to_timestamp("Dataehora", F.lit("dd/MM/yyyy HH:mm"))))
+    for name in ("run1", "run0", "run0"):
+        days = lake.merge_into_day_lake(spark, dated.where(F.col("source_file") == name), path, sales_lake_schema(sales), ["Codigo"], "extracted_at",
+                                        clear_left_days=True, keep_null_keys=True)
+    assert [d.day for d in days] == [1, 3]
+    back = lake.read_day_lake(spark, path, sales_lake_schema(sales)).collect()
+    assert sorted((r.date.day, r.Codigo or "", r.source_file) for r in back) == [(1, "", "run0"), (1, "", "run1"), (1, "1", "run1"), (3, "2", "run0")]
