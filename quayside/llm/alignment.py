@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,108 +27,120 @@ from quayside.workspace import new_work_dir
 
 #: Neither vocabulary has a token that reaches across the beginning of white space.
 PART = re.compile(r"(?<=\S)(?=[ \n])")
-#: Aligned parts of texts that a worker keeps before it starts anew.
-KEPT_PARTS = 100_000
 #: Longer parts go through the tokenizer itself, which takes runs of any length.
 LONG_PART = 200
 
 
 class Aligned(NamedTuple):
-    """The tokens of a part of a text: their numbers, the links as ``a << 32 | b``, the groups' ids."""
+    """The tokens of some parts of texts, ``sizes[k]`` and ``texts[k]`` being those of part k.
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    links: np.ndarray
-    groups: str
+    ``sizes`` counts tokens of both vocabularies, groups and links; ``links`` holds all parts' linked
+    ids as ``a << 32 | b``; ``texts`` the groups' ids, or None where the vocabularies' bytes differ.
+    """
 
+    sizes: np.ndarray
+    links: np.ndarray
+    texts: list[str | None]
 
-def align(a: list[int], b: list[int], a_bytes: dict[int, bytes], b_bytes: dict[int, bytes]) -> Aligned | None:
-    """Token ids of the same text, sliced at the offsets where both end; None if their bytes differ."""
-    if b"".join(map(a_bytes.__getitem__, a)) != b"".join(map(b_bytes.__getitem__, b)):
-        return None
-    ends_a = {end: i for i, end in enumerate(accumulate(len(a_bytes[t]) for t in a), 1)}
-    ends_b = {end: i for i, end in enumerate(accumulate(len(b_bytes[t]) for t in b), 1)}
-    links, groups, i, j = [], [], 0, 0
-    for end in sorted(ends_a.keys() & ends_b.keys()):
-        own_a, own_b = a[i:ends_a[end]], b[j:ends_b[end]]
-        i, j = ends_a[end], ends_b[end]
-        links.append((np.array(own_a, np.int64)[:, None] << 32 | np.array(own_b, np.int64)).ravel())
-        groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-    return Aligned(len(a), len(b), len(groups), np.concatenate(links) if links else np.empty(0, np.int64), ";".join(groups))
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, so many as its size, one range after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
-class Aligner(dict):
-    """Aligned parts of texts, remembering each part.
 
-    ``byte_path`` is a byte-level vocabulary, ``piece_path`` a vocabulary of pieces that puts a space
-    before a text.  Strings of special tokens are plain text to both.
-    """
+class Aligner:
+    """Aligns the tokens of ``byte_path``, a byte-level vocabulary, with those of ``piece_path``, a
+    vocabulary of pieces that puts a space before a text.  Strings of special tokens are plain text."""
 
     def __init__(self, byte_path: str, piece_path: str) -> None:
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(byte_path)
         self._tokenizer.encode_special_tokens = True
         ranks = byte_ranks(self._tokenizer)
-        self._a_bytes = {i: token for token, i in ranks.items()}
         self._fast = tiktoken.Encoding("corpus", pat_str=PATTERN, special_tokens={}, mergeable_ranks=ranks)
         self._pieces = sp = sentencepiece.SentencePieceProcessor(model_file=piece_path)
+        self._a_bytes = {i: token for token, i in ranks.items()}
         self._b_bytes = {i: bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i)
                          else sp.id_to_piece(i).replace("▁", " ").encode() for i in range(sp.get_piece_size())}
         self._space = sp.piece_to_id("▁")
-
-    def __missing__(self, part: str) -> Aligned | None:
-        if len(part) > LONG_PART:
-            a = self._tokenizer.encode(part, add_special_tokens=False).ids
-        else:
-            a = self._fast.encode_ordinary(part)
-        if part == " ":
-            b = [self._space]
-        elif part[0] == " ":
-            b = self._pieces.encode(part[1:], num_threads=1)
-        else:
-            b = self._pieces.encode(part, num_threads=1)[1:]
-        found = align(a, b, self._a_bytes, self._b_bytes)
-        if len(part) <= LONG_PART:
-            self[part] = found
-        return found
-
-    def __call__(self, text: str | None) -> list[Aligned]:
-        """The aligned parts of a text with a space before it; none if any part's bytes differ."""
-        if not text:
-            return []
-        if len(self) > KEPT_PARTS:
-            self.clear()
-        parts = [self[part] for part in PART.split(" " + text)]
-        return [] if None in parts else parts
-
-
-def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    ends = np.cumsum([0, *map(len, values)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*values, np.empty(0, np.int64)]), kind))
+        # Ids as text, b's after a's, with the mark that follows inside a group and at an end.
+        self._n_a = 1 + max(self._a_bytes)
+        self._ids = [f"{i}{mark}" for n, end in ((self._n_a, "|"), (len(self._b_bytes), ";")) for i in range(n) for mark in (",", end)]
+        self._sizes = [np.array([len(own.get(i, b"")) for i in range(1 + max(own))]) for own in (self._a_bytes, self._b_bytes)]
+
+    def _tokens(self, parts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Both vocabularies' ids of each part; none where their bytes differ from the part's."""
+        a = [self._fast.encode_ordinary(part) if len(part) <= LONG_PART
+             else self._tokenizer.encode(part, add_special_tokens=False).ids for part in parts]
+        b = self._pieces.encode([part.removeprefix(" ") for part in parts], num_threads=1)
+        for k, part in enumerate(parts):
+            if part == " ":
+                b[k] = [self._space]
+            elif part[0] != " ":
+                b[k] = b[k][1:]
+            text = part.encode()
+            if b"".join(map(self._a_bytes.__getitem__, a[k])) != text or b"".join(map(self._b_bytes.__getitem__, b[k])) != text:
+                a[k] = b[k] = []
+        return a, b
+
+    def __call__(self, parts: list[str]) -> Aligned:
+        a_parts, b_parts = self._tokens(parts)
+        a, b = (np.fromiter(chain.from_iterable(own), np.int64) for own in (a_parts, b_parts))
+        # The parts lie one after another, so their ends are ends of both.
+        ends_a, ends_b = (dict(zip(np.cumsum(size[own]).tolist(), range(1, len(own) + 1))) for size, own in zip(self._sizes, (a, b)))
+        common = sorted(ends_a.keys() & ends_b.keys())
+        to_a, to_b = (np.fromiter(map(ends.__getitem__, common), np.int64, len(common)) for ends in (ends_a, ends_b))
+        n_a, n_b = np.diff(to_a, prepend=0), np.diff(to_b, prepend=0)
+        n_links = n_a * n_b
+        group = np.repeat(np.arange(len(common)), n_links)
+        within = ranges(np.zeros_like(n_links), n_links)
+        links = a[(to_a - n_a)[group] + within // n_b[group]] << 32 | b[(to_b - n_b)[group] + within % n_b[group]]
+
+        own_a, own_b = (np.fromiter(map(len, own), np.int64, len(parts)) for own in (a_parts, b_parts))
+        group_end = np.searchsorted(to_a, np.cumsum(own_a), side="right")
+        link_end = np.concatenate([[0], np.cumsum(n_links)])[group_end]
+        sizes = np.stack([own_a, own_b, np.diff(group_end, prepend=0), np.diff(link_end, prepend=0)])
+        # A group's text is its a tokens, then its b tokens, each with the mark behind it.
+        last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        last_a[to_a - 1] = last_b[to_b - 1] = 1
+        order = np.argsort(np.concatenate([np.repeat(np.arange(len(common)), n_a), np.repeat(np.arange(len(common)), n_b)]), kind="stable")
+        marked = np.concatenate([2 * a + last_a, 2 * (self._n_a + b) + last_b])[order]
+        written, ends = list(map(self._ids.__getitem__, marked.tolist())), np.cumsum(own_a + own_b).tolist()
+        texts = ["".join(written[i:j])[:-1] if j > i else None for i, j in zip([0, *ends], ends)]
+        return Aligned(sizes, links, texts)
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
 
 
 def alignments(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     """Each text's counts of tokens, groups and links, a digest of its groups, and its distinct ``pairs``
     of linked ids with their ``times``."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_path, piece_path)
+        align = Aligner(byte_path, piece_path)
         for batch in portions(batches):
-            counts, digests, pairs, times = [], [], [], []
-            for text in batch.column("text").to_pylist():
-                parts = aligner(text)
-                links = np.concatenate([p.links for p in parts]) if parts else np.empty(0, np.int64)
-                own, n = np.unique(links, return_counts=True)
-                pairs.append(own)
-                times.append(n)
-                counts.append((sum(p.n_a for p in parts), sum(p.n_b for p in parts),
-                               sum(p.n_groups for p in parts), len(links)))
-                groups = ";".join(p.groups for p in parts)
-                digests.append(hashlib.sha256(groups.encode()).hexdigest() if parts else "")
+            numbers: dict[str, int] = {}
+            own = [[numbers.setdefault(part, len(numbers)) for part in PART.split(" " + text)] if text else []
+                   for text in batch.column("text").to_pylist()]
+            aligned = align(list(numbers))
+            groups = [None if any(aligned.texts[p] is None for p in parts) else ";".join(map(aligned.texts.__getitem__, parts))
+                      for parts in own]
+            own = [[] if text is None else parts for parts, text in zip(own, groups)]
+            parts = np.fromiter(chain.from_iterable(own), np.int64)
+            text = np.repeat(np.arange(len(own)), list(map(len, own)))
+            sizes = [np.bincount(text, size[parts], len(own)).astype(np.int64) for size in aligned.sizes]
+
+            # Pairs get numbers, so that a text and a pair make one sortable key.
+            pairs, number = np.unique(aligned.links, return_inverse=True)
+            n_links = aligned.sizes[3]
+            linked = number[ranges((np.cumsum(n_links) - n_links)[parts], n_links[parts])]
+            keys, times = np.unique(np.repeat(text, n_links[parts]) * len(pairs) + linked, return_counts=True)
+            per_text = np.bincount(keys // max(len(pairs), 1), minlength=len(own))
             yield record_batch(
-                doc_id=batch.column("doc_id"), row=batch.column("row"), groups_sha256=digests,
-                **dict(zip(("n_a", "n_b", "n_groups", "n_links"), np.array(counts, np.int64).reshape(-1, 4).T.copy())),
-                pairs=_lists(pairs, pa.int64()), times=_lists(times, pa.int64()))
+                doc_id=batch.column("doc_id"), row=batch.column("row"),
+                groups_sha256=[hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups],
+                **dict(zip(("n_a", "n_b", "n_groups", "n_links"), sizes)),
+                pairs=_lists(pairs[keys % max(len(pairs), 1)], per_text), times=_lists(times.astype(np.int64), per_text))
 
     return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
         found, "doc_id long, row long, groups_sha256 string, n_a long, n_b long, n_groups long, n_links long, "
