@@ -27,6 +27,8 @@ from quayside.workspace import new_work_dir
 
 #: Neither vocabulary has a token that reaches across the beginning of white space.
 PART = re.compile(r"(?<=\S)(?=[ \n])")
+#: Parts aligned at a time, since their tokens and offsets need far more memory than their text.
+PARTS_AT_ONCE = 20_000
 #: Longer parts go through the tokenizer itself, which takes runs of any length.
 LONG_PART = 200
 
@@ -77,12 +79,22 @@ class Aligner:
                 b[k] = [self._space]
             elif part[0] != " ":
                 b[k] = b[k][1:]
-            text = part.encode()
-            if b"".join(map(self._a_bytes.__getitem__, a[k])) != text or b"".join(map(self._b_bytes.__getitem__, b[k])) != text:
-                a[k] = b[k] = []
+        if not (self._same(a, self._a_bytes, parts) and self._same(b, self._b_bytes, parts)):
+            for k, part in enumerate(parts):
+                if not (self._same([a[k]], self._a_bytes, [part]) and self._same([b[k]], self._b_bytes, [part])):
+                    a[k] = b[k] = []
         return a, b
 
+    def _same(self, tokens: list[list[int]], token_bytes: dict[int, bytes], parts: list[str]) -> bool:
+        # No text in UTF-8 holds the byte between the parts.
+        return b"\xff".join(b"".join(map(token_bytes.__getitem__, own)) for own in tokens) == b"\xff".join(map(str.encode, parts))
+
     def __call__(self, parts: list[str]) -> Aligned:
+        some = [self._align(parts[k:k + PARTS_AT_ONCE]) for k in range(0, max(len(parts), 1), PARTS_AT_ONCE)]
+        return Aligned(np.concatenate([own.sizes for own in some], axis=1), np.concatenate([own.links for own in some]),
+                       [text for own in some for text in own.texts])
+
+    def _align(self, parts: list[str]) -> Aligned:
         a_parts, b_parts = self._tokens(parts)
         a, b = (np.fromiter(chain.from_iterable(own), np.int64) for own in (a_parts, b_parts))
         # The parts lie one after another, so their ends are ends of both.
