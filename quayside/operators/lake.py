@@ -85,6 +85,15 @@ def file_system(spark: SparkSession, path: str):
     return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    return file_system(spark, path).exists(_hadoop_path(spark, path))
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job has made in this very run."""
+    file_system(spark, folder).delete(_hadoop_path(spark, folder), True)
+
+
 def _day_folders(spark: SparkSession, path: str, date_col: str) -> dict[str, str]:
     """The lake's day folders by ISO day; anything else in the lake is left out."""
     root, fs = _hadoop_path(spark, path), file_system(spark, path)
@@ -135,18 +144,18 @@ def replace_days(spark: SparkSession, rows: DataFrame, lake_path: str, days: Seq
     # Written last: with it the copy is whole.
     spark.createDataFrame([(d,) for d in days], "day date").coalesce(1).write.parquet(f"{pending}/days")
     _publish(spark, pending, lake_path, date_col)
-    file_system(spark, pending).delete(_hadoop_path(spark, pending), True)
+    remove_own(spark, pending)
 
 
 def publish_pending(spark: SparkSession, lake_path: str, date_col: str = "date") -> int:
     """Publish what a crashed ``replace_days`` has finished writing; returns how many copies."""
     root, n = f"{lake_path.rstrip('/')}-pending", 0
     fs, path = file_system(spark, root), lambda p: _hadoop_path(spark, p)
-    if not fs.exists(path(root)):
+    if not exists(spark, root):
         return n
     for status in fs.listStatus(path(root)):
         pending = f"{root}/{status.getPath().getName()}"
-        if fs.exists(path(f"{pending}/days/_SUCCESS")) and not fs.exists(path(f"{pending}/published")):
+        if exists(spark, f"{pending}/days/_SUCCESS") and not exists(spark, f"{pending}/published"):
             log.warning("%s was left unpublished by a crash; publishing it now", pending)
             _publish(spark, pending, lake_path, date_col)
             fs.mkdirs(path(f"{pending}/published"))
@@ -190,7 +199,7 @@ def merge_into_day_lake(spark: SparkSession, new_rows: DataFrame, lake_path: str
     apart = [F.when(F.col(keys[0]).isNull(), F.col(order_col)).alias("__apart")] if keep_null_keys else []
     key = F.struct(*keys, *apart)
     held = lambda df: df.groupBy(key.alias("__key")).agg(F.max(order_col).alias("latest"), F.collect_set(date_col).alias("days"))
-    if file_system(spark, known_path).exists(_hadoop_path(spark, known_path)):
+    if exists(spark, known_path):
         known = spark.read.parquet(known_path)
     else:
         known = held(read_day_lake(spark, lake_path, schema, date_col))

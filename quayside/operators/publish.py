@@ -65,16 +65,41 @@ def arrow_address(path: str, default: str) -> str:
     return f"file:///{rest.lstrip('/')}" if scheme == "file" else path
 
 
-def write_bytes(path: str, content: bytes, default: str) -> None:
-    """Write a file from within a task, its folders included."""
+def _opened(path: str, default: str):
+    """The Arrow file system of ``path`` and its name there."""
     import pyarrow.fs as pafs
     # Arrow decodes the address again, so names with spaces, accents or percent signs stay theirs.
-    fs, inner = pafs.FileSystem.from_uri(quote(arrow_address(path, default), safe="/:@=+,;!$&'()*"))
+    return pafs.FileSystem.from_uri(quote(arrow_address(path, default), safe="/:@=+,;!$&'()*"))
+
+
+def write_bytes(path: str, content: bytes, default: str) -> None:
+    """Write a file from within a task, its folders included."""
+    fs, inner = _opened(path, default)
     fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(inner) as out:
         out.write(content)
 
 
+def move_files(df: DataFrame) -> None:
+    """Move each row's ``source`` file to ``destination`` on the same file system, inside tasks.
+
+    A file that a retried task or an earlier run has moved already is passed over.
+    """
+    default = default_file_system(df.sparkSession)
+
+    def move(batches):
+        import pyarrow.fs as pafs
+        for pdf in batches:
+            for source, destination in zip(pdf["source"], pdf["destination"]):
+                (fs, old), (_, new) = _opened(source, default), _opened(destination, default)
+                if fs.get_file_info(old).type == pafs.FileType.File:
+                    fs.create_dir(new.rsplit("/", 1)[0], recursive=True)
+                    fs.move(old, new)
+            yield pdf[["destination"]]
+
+    run_copies(df.select("source", "destination").mapInPandas(move, "destination string"))
+
+
 def _blob_writer(default: str):
     def write(batches):
         import pandas as pd
