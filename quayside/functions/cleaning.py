@@ -22,10 +22,11 @@ NULL_TOKENS: tuple[str, ...] = (
 
 WALK_IN_CLIENT = "000000001"
 
-_DAY_FIRST_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$"
-_DAY_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-_DECIMAL_COMMA = r"^-?(\d+|\d{1,3}(\.\d{3})+)(,\d{1,2})?$"
-_CLIENT_CODE = r"^\d{1,9}$"
+# Patterns end with \z, since $ would also match before a line break at the end.
+_DAY_FIRST_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})\z"
+_DAY_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+_DECIMAL_COMMA = r"^-?(\d+|\d{1,3}(\.\d{3})+)(,\d{1,2})?\z"
+_CLIENT_CODE = r"^\d{1,9}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -1,0 +1,43 @@
+"""Which days of a lake hold which values, kept beside the lake.
+
+``<lake>-<column>`` holds the distinct values of each day together with the names of the files they
+were read from.  A day whose files have changed since is read again; all others never are.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from hashlib import sha256
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quayside.operators import lake
+from quayside.operators.writers import write_parquet
+
+
+def day_files(df: DataFrame, date_col: str = "date") -> dict[str, str]:
+    """A digest of the file names of every day that a lake's DataFrame reads."""
+    names = defaultdict(list)
+    for path in df.inputFiles():
+        day = path.rpartition(f"/{date_col}=")[2].partition("/")[0]
+        names[day].append(path.rpartition("/")[2])
+    return {day: sha256("\n".join(sorted(own)).encode()).hexdigest() for day, own in names.items()}
+
+
+def days_of_values(spark: SparkSession, lake_path: str, schema: StructType, column: str, value: Column,
+                   date_col: str = "date") -> DataFrame:
+    """``(column, date)``: the days on which rows of the lake have each ``value``."""
+    index = f"{lake_path.rstrip('/')}-{column}"
+    files = day_files(lake.read_day_lake(spark, lake_path, schema, date_col), date_col)
+    now = spark.createDataFrame(list(files.items()), "day string, files string").select(F.to_date("day").alias(date_col), "files")
+    fields = f"{column} string, files string, {date_col} date"
+    known = spark.read.schema(fields).parquet(index) if lake.exists(spark, index) else spark.createDataFrame([], fields)
+    read = {(r[0], r.files) for r in known.select(date_col, "files").distinct().collect()}
+    changed = [r[0].isoformat() for r in now.collect() if (r[0], r.files) not in read]
+    if changed:
+        rows = lake.read_days(spark, lake_path, schema, changed, date_col)
+        fresh = rows.select(value.alias(column), date_col).distinct().join(now, date_col)
+        write_parquet(fresh.select(column, "files", date_col), index, partition_by=[date_col])
+    return spark.read.schema(fields).parquet(index).join(now, [date_col, "files"], "left_semi").select(column, date_col)

@@ -125,6 +125,17 @@ def read_day_lake(spark: SparkSession, path: str, schema: StructType, date_col:
     return df
 
 
+def read_days(spark: SparkSession, path: str, schema: StructType, days: Sequence[str],
+              date_col: str = "date") -> DataFrame:
+    """The rows of some days, given as ISO text; days that the lake lacks add none."""
+    folders = _day_folders(spark, path, date_col)
+    found = [folders[day] for day in sorted(set(days)) if day in folders]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return (spark.read.options(**read_options(CANONICAL)).schema(schema)
+            .option("basePath", path).csv(found))
+
+
 def replace_days(spark: SparkSession, rows: DataFrame, lake_path: str, days: Sequence[date] = (),
                  date_col: str = "date", beside: dict[str, DataFrame] | None = None) -> None:
     """Replace whole days of a lake by ``rows``: every day that ``rows`` or ``days`` name.
@@ -213,14 +224,10 @@ def merge_into_day_lake(spark: SparkSession, new_rows: DataFrame, lake_path: str
     won = winners.select("__key")
     merged = (new_rows.where(F.col(date_col).isNotNull()).withColumn("__key", key)
               .join(won, "__key", "left_semi").select(names))
-    folders = _day_folders(spark, lake_path, date_col)
-    folders = [folders[d.isoformat()] for d in days if d.isoformat() in folders]
-    if folders:
-        there = (spark.read.options(**read_options(CANONICAL)).schema(schema)
-                 .option("basePath", lake_path).csv(folders).withColumn("__key", key))
-        kept = (there.join(won, "__key", "left_anti").join(before, "__key")
-                .where(F.col(order_col) == F.col("__latest")))
-        merged = kept.select(names).unionByName(merged)
+    there = read_days(spark, lake_path, schema, [d.isoformat() for d in days], date_col).withColumn("__key", key)
+    kept = (there.join(won, "__key", "left_anti").join(before, "__key")
+            .where(F.col(order_col) == F.col("__latest")))
+    merged = kept.select(names).unionByName(merged)
     keys_now = known.join(won, "__key", "left_anti").unionByName(winners)
     replace_days(spark, merged, lake_path, days, date_col, {"keys": keys_now})
     return days

@@ -227,6 +227,37 @@ def weekly_backfill(spark: SparkSession, tables_dir: str, start: str = "2025-01-
         "city", "semana", F.date_add("semana", 6).alias("window_end"))
 
 
+def load_audit(cities: DataFrame, days: DataFrame, first_load: str, as_of: str, start: str) -> DataFrame:
+    """What each weekly load requested and got: ``(load_date, city, semana, status, fetched_at)``.
+
+    Loads begin every Monday from ``first_load`` to ``as_of``, and a response belongs to the load in
+    whose week it was fetched.  The first one of a city-week is ``published``, those of later loads are
+    ``replaced``, and every load between the week's end and its first response was ``missing`` it, if
+    the city is active.  Weeks before ``start`` and before a city was added are not requested.
+    """
+    load = F.to_date(F.date_trunc("week", "fetched_at"))
+    answers = (days.select("city", F.to_date("semana").alias("semana"), load.alias("load_date"), "fetched_at")
+               .where(F.col("load_date").between(F.lit(first_load).cast("date"), F.lit(as_of).cast("date")))
+               .groupBy("city", "semana", "load_date").agg(F.max("fetched_at").alias("fetched_at")))
+    first = answers.groupBy("city", "semana").agg(F.min("load_date").alias("first"))
+    answered = answers.join(first, ["city", "semana"]).select(
+        "load_date", "city", "semana", F.when(F.col("load_date") > F.col("first"), "replaced").otherwise("published").alias("status"), "fetched_at")
+
+    none_loaded = days.select("city", F.to_date("semana").alias("semana")).limit(0)
+    waiting = pending_weeks(cities, none_loaded, start, as_of).join(first, ["city", "semana"], "left")
+    since, until = F.date_add("semana", 7), F.coalesce(F.date_sub("first", 7), F.lit(as_of).cast("date"))
+    missing = waiting.where(since <= until).select(
+        F.explode(F.sequence(since, until, F.expr("INTERVAL 7 DAYS"))).alias("load_date"), "city", "semana",
+        F.lit("missing").alias("status"), F.lit(None).cast("timestamp_ntz").alias("fetched_at"))
+    return answered.unionByName(missing)
+
+
+def weather_load_audit(spark: SparkSession, tables_dir: str, first_load: str = "2025-01-13",
+                       as_of: str = "2027-01-04", start: str = "2025-01-01") -> DataFrame:
+    """Every weekly load's requests, with missing responses and replaced weeks."""
+    return load_audit(load_table(spark, tables_dir, "weather_cities"), weather_rows(spark, tables_dir), first_load, as_of, start)
+
+
 def publish_by_key_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish each city-week's latest fetch as all-text ORC under city=/semana= folders and
     read the whole table back."""

@@ -93,9 +93,9 @@ def read_plain(spark: SparkSession, path: str | Sequence[str],
     return reader.csv(list(path) if not isinstance(path, str) else path)
 
 
-_INTEGER = r"^[+-]?\d+$"
-_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_BOOLEAN = r"^(?i)(true|false)$"
+_INTEGER = r"^[+-]?\d+\z"
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_BOOLEAN = r"^(?i)(true|false)\z"
 
 
 def infer_text_types(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> list[tuple[str, str]]:
