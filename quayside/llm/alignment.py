@@ -25,10 +25,13 @@ from quayside.llm.batches import portions, record_batch
 from quayside.llm.packing import PATTERN, byte_ranks
 from quayside.workspace import new_work_dir
 
-#: Neither vocabulary has a token that reaches across the beginning of white space.
-PART = re.compile(r"(?<=\S)(?=[ \n])")
+#: Neither vocabulary has a token that reaches from other characters into a space.
+SPACE = re.compile(r"(?<=\S) ")
+#: Where a space lies beside other white space, only the first of them parts a text.
+WIDE_SPACE = re.compile(r" \s|\s ")
 #: Parts aligned at a time, since their tokens and offsets need far more memory than their text.
 PARTS_AT_ONCE = 20_000
+BROADCAST_PAIRS = 2_000_000
 #: Longer parts go through the tokenizer itself, which takes runs of any length.
 LONG_PART = 200
 
@@ -50,6 +53,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def parted(text: str) -> list[str]:
+    """Parts of a text that were parted by single spaces, each of which belongs to the part behind it."""
+    return SPACE.split(text) if WIDE_SPACE.search(" " + text) else text.split(" ")
+
+
 class Aligner:
     """Aligns the tokens of ``byte_path``, a byte-level vocabulary, with those of ``piece_path``, a
     vocabulary of pieces that puts a space before a text.  Strings of special tokens are plain text."""
@@ -70,26 +78,24 @@ class Aligner:
         self._sizes = [np.array([len(own.get(i, b"")) for i in range(1 + max(own))]) for own in (self._a_bytes, self._b_bytes)]
 
     def _tokens(self, parts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Both vocabularies' ids of each part; none where their bytes differ from the part's."""
-        a = [self._fast.encode_ordinary(part) if len(part) <= LONG_PART
-             else self._tokenizer.encode(part, add_special_tokens=False).ids for part in parts]
-        b = self._pieces.encode([part.removeprefix(" ") for part in parts], num_threads=1)
-        for k, part in enumerate(parts):
-            if part == " ":
-                b[k] = [self._space]
-            elif part[0] != " ":
-                b[k] = b[k][1:]
-        if not (self._same(a, self._a_bytes, parts) and self._same(b, self._b_bytes, parts)):
+        """Both vocabularies' ids of each part with a space before it; none where the pieces' bytes
+        differ from it, as they do for some characters.  Byte-level tokens are always the text itself."""
+        a = [self._fast.encode_ordinary(" " + part) if len(part) < LONG_PART
+             else self._tokenizer.encode(" " + part, add_special_tokens=False).ids for part in parts]
+        b = [own or [self._space] for own in self._pieces.encode(parts, num_threads=1)]
+        if not self._same(b, parts):
             for k, part in enumerate(parts):
-                if not (self._same([a[k]], self._a_bytes, [part]) and self._same([b[k]], self._b_bytes, [part])):
+                if not self._same([b[k]], [part]):
                     a[k] = b[k] = []
         return a, b
 
-    def _same(self, tokens: list[list[int]], token_bytes: dict[int, bytes], parts: list[str]) -> bool:
+    def _same(self, tokens: list[list[int]], parts: list[str]) -> bool:
         # No text in UTF-8 holds the byte between the parts.
-        return b"\xff".join(b"".join(map(token_bytes.__getitem__, own)) for own in tokens) == b"\xff".join(map(str.encode, parts))
+        return b"\xff".join(b"".join(map(self._b_bytes.__getitem__, own)) for own in tokens) == b"\xff".join(
+            [b" " + part.encode() for part in parts])
 
     def __call__(self, parts: list[str]) -> Aligned:
+        """The tokens of each of ``parts`` with a space before it."""
         some = [self._align(parts[k:k + PARTS_AT_ONCE]) for k in range(0, max(len(parts), 1), PARTS_AT_ONCE)]
         return Aligned(np.concatenate([own.sizes for own in some], axis=1), np.concatenate([own.links for own in some]),
                        [text for own in some for text in own.texts])
@@ -132,7 +138,7 @@ def alignments(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
         align = Aligner(byte_path, piece_path)
         for batch in portions(batches):
             numbers: dict[str, int] = {}
-            own = [[numbers.setdefault(part, len(numbers)) for part in PART.split(" " + text)] if text else []
+            own = [[numbers.setdefault(part, len(numbers)) for part in parted(text)] if text else []
                    for text in batch.column("text").to_pylist()]
             aligned = align(list(numbers))
             groups = [None if any(aligned.texts[p] is None for p in parts) else ";".join(map(aligned.texts.__getitem__, parts))
@@ -179,18 +185,18 @@ def token_links(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
 
     A null or empty text, and one that either tokenizer doesn't give back byte for byte, has no tokens:
     zeros and an empty digest.  Repeated rows count as documents of their own, also without an id;
-    other columns are ignored; an empty table gives an empty result.  The counts of pairs are joined as
-    a table, which Spark broadcasts only while its size allows.
+    other columns are ignored; an empty table gives an empty result.  The counts of pairs go to all
+    tasks while there are at most ``BROADCAST_PAIRS``, 24 bytes each; more are joined by a shuffle.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "alignment")
     alignments(docs, byte_path, piece_path).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     pair_counts(texts).write.parquet(f"{folder}/pairs")
     counts = spark.read.parquet(f"{folder}/pairs")
-    own = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links"]
-    links = texts.select(*own, "groups_sha256", F.expr("inline_outer(arrays_zip(pairs, times))"))
-    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
-    return (links.join(counts, links["pairs"] == counts["pair"], "left").groupBy(*own, "groups_sha256")
-                 .agg(total(F.when(F.col("best"), F.col("times"))).alias("n_best"),
-                      total(F.col("times") * F.col("n_docs")).alias("count_sum"))
-                 .select(*own[1:], "n_best", "count_sum", "groups_sha256"))
+    if counts.count() <= BROADCAST_PAIRS:
+        counts = F.broadcast(counts)
+    links = texts.select("row", F.expr("inline(arrays_zip(pairs, times))"))
+    sums = links.join(counts, links["pairs"] == counts["pair"]).groupBy("row").agg(
+        F.sum(F.when(F.col("best"), F.col("times"))).alias("n_best"), F.sum(F.col("times") * F.col("n_docs")).alias("count_sum"))
+    filled = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
+    return texts.join(sums, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", *filled, "groups_sha256")
