@@ -108,9 +108,9 @@ def trigram_query(pattern: str) -> Query:
 
 def postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index: ``(trigram, doc_id)`` for each text that holds it in either case."""
-    lower = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(lower, F.lit(t)), F.lit(t)) for t in trigrams]))
-    return docs.select(F.explode(held).alias("trigram"), "doc_id")
+    lower = docs.select("doc_id", F.lower("text").alias("lower"))
+    held = F.array_compact(F.array(*[F.when(F.contains("lower", F.lit(t)), F.lit(t)) for t in trigrams]))
+    return lower.select(F.explode(held).alias("trigram"), "doc_id")
 
 
 def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
