@@ -14,15 +14,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BinaryType, DateType, LongType, StringType, StructField,
-                               StructType, TimestampNTZType)
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from quayside.functions.cleaning import dec2, null_tokens, parse_day_first_time, parse_decimal_comma
-from quayside.operators import lake
 from quayside.operators.publish import run_copies
-from quayside.operators.writers import write_parquet
 from quayside.sources import landed
-from quayside.streaming.upserts import _exists, merge_latest, run_available, staged, stream_files
+from quayside.streaming.upserts import _exists, merge_latest, run_available, stream_files
 
 log = logging.getLogger(__name__)
 
@@ -66,89 +63,63 @@ def ingest_new_sales_files(spark: SparkSession, source_dir: str, root: str,
 
 # ------------------------------------------------------------------ daily sales figures
 
-_PLACEHOLDER = "__placeholder"
+#: What is remembered of a sale: its latest extraction, and lines and cents on each of its days.
+_SALE_STATE = "at string, days array<date>, lines array<long>, cents array<long>"
+_CHANGES = "date date, n_sales long, n_lines long, cents long"
 
 
-def _sales_state_schema(sales_schema: StructType) -> StructType:
-    return StructType(list(sales_schema.fields) + [StructField(_PLACEHOLDER, StringType()),
-                                                   StructField("date", DateType())])
+def sales_day_changes(sales: DataFrame) -> DataFrame:
+    """By how much each arriving sale changes the figures of its days.
 
-
-def _figures(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("date").agg(
-        F.countDistinct("Codigo").alias("n_sales"), F.count(F.lit(1)).alias("n_lines"),
-        dec2(F.coalesce(F.sum(parse_decimal_comma("Liquido")), F.lit(0))).alias("total"))
-
-
-def merge_sales_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
-    """Merge one batch of extraction rows into the current-sales table and refresh the daily
-    figures of every day whose rows changed.
-
-    The current table holds, per sale, the rows of its latest extraction, partitioned by day
-    (undated rows under a null day).  Each touched day is rewritten whole and always gains one
-    placeholder row, so a day whose sales all moved away is replaced by an empty day instead
-    of being left stale.
+    Spark's state store keeps every sale's latest extraction with its days, so a sale that arrives again
+    takes its old lines off their days before it adds the new ones, and nothing else is read.  Older
+    extractions than the one known change nothing; lines of the same extraction add up.
     """
-    state, figures = f"{root}/current", f"{root}/figures"
-    dated = null_tokens(batch).withColumn("date", F.to_date(parse_day_first_time("Dataehora")))
-    newest_rows = lake.latest_by_key(dated, ["Codigo"], "extracted_at")
-    newest = newest_rows.groupBy("Codigo").agg(F.max("extracted_at").alias("__new_at"))
-    schema = _sales_state_schema(batch.schema)
-    has_state = _exists(spark, state)
-    if has_state:
-        current = spark.read.schema(schema).parquet(state)
-        live = current.where(F.col(_PLACEHOLDER).isNull())
-        prior = (live.select("Codigo", "extracted_at", "date").join(newest, "Codigo"))
-        prior_at = prior.groupBy("Codigo").agg(F.max("extracted_at").alias("__prior_at"))
-        winners = (newest.join(prior_at, "Codigo", "left")
-                   .where(F.col("__prior_at").isNull() | (F.col("__new_at") >= F.col("__prior_at")))
-                   .select("Codigo", "__new_at"))
-        old_days = prior.join(winners, "Codigo", "left_semi").select("date")
-    else:
-        winners = newest
-        old_days = None
-    win_rows = (newest_rows.join(winners, "Codigo", "left_semi")
-                .withColumn(_PLACEHOLDER, F.lit(None).cast("string")))
-    touched = win_rows.select("date")
-    if old_days is not None:
-        touched = touched.unionByName(old_days)
-    touched = staged(touched.distinct(), f"{root}/touched/batch={batch_id}")
-
-    placeholders = touched.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in batch.schema.fields],
-        F.lit("x").alias(_PLACEHOLDER), "date")
-    parts = [win_rows.select(schema.fieldNames()), placeholders.select(schema.fieldNames())]
-    if has_state:
-        kept = (live.join(touched, live["date"].eqNullSafe(touched["date"]), "left_semi")
-                .join(winners, "Codigo", "left_anti"))
-        parts.insert(0, kept.select(schema.fieldNames()))
-    content = parts[0]
-    for p in parts[1:]:
-        content = content.unionByName(p)
-    write_parquet(staged(content, f"{root}/staging/batch={batch_id}"), state, partition_by=["date"])
-
-    fresh = spark.read.schema(schema).parquet(state).join(touched, "date", "left_semi")
-    day_figures = _figures(fresh.where(F.col(_PLACEHOLDER).isNull() & F.col("date").isNotNull()))
-    empty = (touched.where(F.col("date").isNotNull())
-             .join(day_figures.select("date"), "date", "left_anti")
-             .select("date", F.lit(0).cast("long").alias("n_sales"),
-                     F.lit(0).cast("long").alias("n_lines"),
-                     F.lit(0).cast("decimal(18,2)").alias("total")))
-    write_parquet(day_figures.unionByName(empty), figures, partition_by=["date"])
+    def changes(key, arrivals, state):
+        import pandas as pd
+        newest, own = "", {}
+        for rows in arrivals:
+            for at, day, cents in zip(rows["at"], rows["day"], rows["cents"]):
+                if at > newest:
+                    newest, own = at, {}
+                if at == newest and not pd.isna(day):
+                    lines, total = own.get(day, (0, 0))
+                    own[day] = (lines + 1, total + int(cents))
+        known, days, lines, cents = state.get if state.exists else ("", [], [], [])
+        if newest < known:
+            return
+        before = dict(zip(days, zip(lines, cents)))
+        if newest == known:
+            own = {d: tuple(map(sum, zip(own.get(d, (0, 0)), before.get(d, (0, 0))))) for d in own | before}
+        state.update((newest, list(own), [n for n, _ in own.values()], [c for _, c in own.values()]))
+        yield pd.DataFrame([(d, (d in own) - (d in before), own.get(d, (0, 0))[0] - before.get(d, (0, 0))[0],
+                             own.get(d, (0, 0))[1] - before.get(d, (0, 0))[1]) for d in own | before],
+                           columns=["date", "n_sales", "n_lines", "cents"])
+
+    slim = sales.select("Codigo", F.date_format("extracted_at", "yyyyMMddHHmmssSSSSSS").alias("at"),
+                        F.to_date(parse_day_first_time("Dataehora")).alias("day"),
+                        F.coalesce(parse_decimal_comma("Liquido") * 100, F.lit(0)).cast("long").alias("cents"))
+    return slim.groupBy("Codigo").applyInPandasWithState(changes, _CHANGES, _SALE_STATE, "append", "NoTimeout")
 
 
 def stream_sales_days(spark: SparkSession, source_dir: str, sales_schema: StructType,
                       root: str, files_per_batch: int = 10) -> DataFrame:
     """Keep ``(day, n_sales, n_lines, total)`` current while extraction files stream into
-    ``source_dir``; each sale counts from its latest extraction, however late it arrives."""
+    ``source_dir``; each sale counts from its latest extraction, however late it arrives.
 
+    A batch adds its changes per day to ``<root>/changes``, in a folder of its own that a retry replaces,
+    and reads nothing of earlier ones.  The figures are the changes' sums.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_sales_batch(spark, batch, root, batch_id)
+        per_day = batch.groupBy("date").agg(*[F.sum(c).alias(c) for c in ("n_sales", "n_lines", "cents")])
+        per_day.coalesce(1).write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
 
-    run_available(stream_files(spark, source_dir, sales_schema, files_per_batch), handle,
+    run_available(sales_day_changes(stream_files(spark, source_dir, sales_schema, files_per_batch)), handle,
                   f"{root}/checkpoint", "stream_sales_days")
-    return (spark.read.parquet(f"{root}/figures").where("n_lines > 0")
-            .select(F.col("date").alias("day"), "n_sales", "n_lines", "total"))
+    changes = spark.read.schema(_CHANGES).parquet(f"{root}/changes")
+    return (changes.groupBy(F.col("date").alias("day")).agg(F.sum("n_sales").alias("n_sales"), F.sum("n_lines").alias("n_lines"),
+                                                            dec2(F.sum(F.col("cents").cast("decimal(20,0)")) / 100).alias("total"))
+            .where("n_lines > 0"))
 
 
 # ------------------------------------------------------------------ weather city-days

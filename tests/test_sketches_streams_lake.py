@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 import tempfile
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,25 +108,27 @@ def test_stream_daily_sales_equals_batch(spark):
     assert {r.day: (r.n_sales, r.n_lines, float(r.total)) for r in again.collect()} == got
 
 
-def test_merge_survives_a_crash_while_publishing(spark, monkeypatch):
-    """The first attempt is made to fail with one day already removed and not yet replaced."""
-    root = tempfile.mkdtemp(prefix="stream-")
-    rows = [r for r in SALES if r[1] != E[2]] + [sale(E[1], "6", "01/03/2025 12:00", "2,00")]
+def test_stream_survives_a_crash_while_publishing(spark, monkeypatch):
+    """The second batch is made to fail after its changes were written, before the stream notes it as done."""
+    root, src = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="arrivals-")
+    rows = SALES + [sale(E[1], "6", "01/03/2025 12:00", "2,00"), sale(E[1], "6", "01/03/2025 12:00", "-0,05")]
     df = spark.createDataFrame(rows, SALES_SCHEMA)
-    jobs.merge_sales_batch(spark, df.where(F.col("extracted_at") == E[0]), root, 0)
-
-    def crash(table, path, **options):
-        for file in Path(path, "date=2025-03-01").glob("*.parquet"):
-            file.unlink()
-        raise OSError("executor lost")
-
-    late = df.where(F.col("extracted_at") == E[1])
-    with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(jobs, "write_parquet", crash)
-        jobs.merge_sales_batch(spark, late, root, 1)
-    jobs.merge_sales_batch(spark, late, root, 1)
-    got = spark.read.parquet(f"{root}/figures").where("n_lines > 0").collect()
-    assert {r.date: (r.n_sales, r.n_lines, float(r.total)) for r in got} == batch_daily(rows)
+    for i, e in enumerate(E):
+        df.where(F.col("extracted_at") == e).coalesce(1).write.parquet(f"{src}/a{i}")
+    real = jobs.run_available
+
+    def crashing(stream, handler, *names):
+        def handle(batch, batch_id):
+            handler(batch, batch_id)
+            if batch_id == 1:
+                raise OSError("driver lost")
+        real(stream, handle, *names)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="driver lost"):
+        patched.setattr(jobs, "run_available", crashing)
+        jobs.stream_sales_days(spark, src, df.schema, root, files_per_batch=1)
+    got = jobs.stream_sales_days(spark, src, df.schema, root, files_per_batch=1).collect()
+    assert {r.day: (r.n_sales, r.n_lines, float(r.total)) for r in got} == batch_daily(rows)
 
 
 def test_merge_runs_touch_only_their_days(spark):
