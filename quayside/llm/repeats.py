@@ -39,6 +39,9 @@ BUCKET_BYTES = 8 << 20
 #: Windows that a bucket partition compares at a time, besides those with the same minimiser.
 COMPARED = 1 << 15
 
+#: What travels with each string: its document, place, windows, minimiser and size, packed as numbers.
+PACKED = {"doc_id": np.int64, "start": np.int32, "windows": np.int32, "bucket": np.uint32, "size": np.int32}
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -167,6 +170,17 @@ def _spans(ids: np.ndarray, starts: np.ndarray, n: np.ndarray, window: int, mask
                         spans=pa.array([x.tobytes() for x in np.split(pairs, cuts)] if len(ids) else [], pa.binary()))
 
 
+def _rows(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """``values`` as byte strings, a new one from each cut on."""
+    ends = np.append(cuts, len(values)) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
+
+
+def _values(column: pa.Array, kind: type) -> np.ndarray:
+    """What ``_rows`` has packed, of all rows together."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def repeated_spans(docs: DataFrame, read: Callable, owners: Callable, window: int, group: int,
                    unit_bytes: int) -> DataFrame:
     """``(doc_id, spans)``: units covered by a window that an earlier document holds too.
@@ -183,7 +197,7 @@ def repeated_spans(docs: DataFrame, read: Callable, owners: Callable, window: in
     n_bytes = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     size, marks = _filter_bits(docs, read, unit_bytes, window, 2 * group, n_bytes)
     shared = docs.sparkSession.sparkContext.broadcast(marks)
-    n_buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
+    n_buckets = int(max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES))
 
     def travelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least: dict[bytes, int] = {}
@@ -206,23 +220,32 @@ def repeated_spans(docs: DataFrame, read: Callable, owners: Callable, window: in
                 elif least[s] > i:
                     least[s] = i
             known = np.fromiter(map(least.__getitem__, strings), np.int64, len(strings)) < ids
+            strings = [b"" if k else s for s, k in zip(strings, known.tolist())]
+            # All that goes to one partition is one row; a known string has only its place to tell.
+            part = (np.where(known, mixed(ids.view(np.uint64)), h) % np.uint64(n_buckets)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+            sizes = np.fromiter(map(len, strings), np.int32, len(strings))[order]
+            columns = {"doc_id": ids, "start": starts - offsets[doc], "windows": n, "bucket": h >> np.uint64(32)}
             yield record_batch(
-                bucket=np.where(known, ids, h.view(np.int64)), doc_id=ids, start=starts - offsets[doc],
-                windows=n.astype(np.int64),
-                packed=pa.array([None if k else s for s, k in zip(strings, known.tolist())], pa.binary()))
+                part=part[order][cuts], **{c: _rows(x[order].astype(PACKED[c]), cuts) for c, x in columns.items()},
+                size=_rows(sizes, cuts),
+                packed=_rows(np.frombuffer(b"".join([strings[k] for k in order.tolist()]), np.uint8), np.append(0, np.cumsum(sizes))[cuts]))
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for batch in batches:
-            known = np.asarray(batch.column("packed").is_null())
-            own = [longs(batch.column(c)) for c in ("doc_id", "start", "windows", "bucket")]
+            own = [_values(batch.column(c), kind) for c, kind in PACKED.items()]
+            known = own[-1] == 0
             if known.any():
-                yield _spans(*(x[known] for x in own[:3]), window, None)
-            rows.append([x[~known] for x in own] + [batch.column("packed").drop_null()])
+                yield _spans(*(x[known].astype(np.int64) for x in own[:3]), window, None)
+            rows.append([x[~known] for x in own] + [_values(batch.column("packed"), np.uint8)])
         if not rows or not sum(len(r[0]) for r in rows):
             return
-        ids, starts, n, bucket = (np.concatenate([r[k] for r in rows]) for k in range(4))
-        strings = pa.chunked_array([r[4] for r in rows]).combine_chunks()
+        ids, starts, n, bucket, size, data = (np.concatenate([r[k] for r in rows]) for k in range(6))
+        starts, n = starts.astype(np.int64), n.astype(np.int64)
+        ends = np.append(0, np.cumsum(size, dtype=np.int64))
+        strings = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(data)])
         rows.clear()
         order = np.argsort(bucket)
         bucket = bucket[order]
@@ -244,8 +267,8 @@ def repeated_spans(docs: DataFrame, read: Callable, owners: Callable, window: in
         at = np.repeat(first[which] - (np.cumsum(n) - n), n) + np.arange(n.sum())
         return _spans(ids, starts, n, window, owner[at] < np.repeat(ids, n))
 
-    sent = docs.mapInArrow(travelling, "bucket long, doc_id long, start long, windows long, packed binary")
-    spans = sent.repartition(int(n_buckets), "bucket").mapInArrow(met, "doc_id long, spans binary")
+    sent = docs.mapInArrow(travelling, ", ".join(["part int", *(f"{c} binary" for c in PACKED), "packed binary"]))
+    spans = sent.repartitionById(n_buckets, "part").mapInArrow(met, "doc_id long, spans binary")
     return spans.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
 
 
