@@ -3,15 +3,19 @@
 Pages of one host are merged into a site style tree: for each branch of elements (a path of tags
 and class names), how many distinct pages have it, with which arrangement of children and with
 which text.  The entropy of both tells a branch that looks and reads the same everywhere, such as
-a notice, from one that carries content.  Branches of low importance go from each page, besides
-those that their tag, class or role marks as menus, forms, adverts, comments and the like.  Such a
-mark is passed over where it would take most of a page's text.
+a notice, from one that carries content.  Paragraphs, headings and list items are the tree's content
+nodes: one whose very text stands in many of a site's pages says little about any.  Nodes of low
+importance go from each page, besides those that their tag, class or role marks as menus, forms,
+adverts, comments and the like.  Such a mark is passed over where it would take most of a page's text.
+
+Pages are read in time proportional to their length, however broken they are.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,7 +31,11 @@ LEAST_PAGES, LEAST_IMPORTANCE = 5, 0.4
 #: The pages of a host are read in so many groups, so that a large site isn't one task's work.
 GROUPS = 64
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.DOTALL)
+#: Elements nest no deeper in browsers either; what would lie deeper becomes a sibling.
+DEEPEST = 512
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)", re.DOTALL)
+#: In a tag, what ends it, or a quote that opens a value.
+STOP = re.compile(r""">|=\s*+["']""")
 ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
@@ -45,11 +53,11 @@ NOISE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search",
                "menubar", "toolbar"}
 NOISE_WORDS = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo",
                "promotion", "banner", "cookie", "cookies", "consent", "gdpr", "notice", "notification", "alert", "newsletter",
-               "subscribe", "subscription", "signup", "login", "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb",
-               "breadcrumbs", "pagination", "pager", "footer", "masthead", "comment", "comments", "disqus", "respond", "replies",
+               "disclaimer", "subscribe", "subscription", "signup", "login", "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb",
+               "breadcrumbs", "pagination", "pager", "footer", "masthead", "comment", "comments", "discussion", "disqus", "respond", "replies",
                "share", "sharing", "social", "related", "recommended", "popup", "modal", "overlay", "widget", "toolbar"}
 #: Readers' remarks can be longer than the text that they are about.
-REMARK_WORDS = {"comment", "comments", "disqus", "respond", "replies"}
+REMARK_WORDS = {"comment", "comments", "discussion", "disqus", "respond", "replies"}
 #: Words that mark noise outside an article, where they don't belong to its title.
 OUTER_WORDS = {"header", "topbar"}
 CONTAINERS = {"div", "section", "ul", "ol", "dl", "table", "header", "figure", "blockquote", "center", "fieldset", "details"}
@@ -58,7 +66,7 @@ CONTAINERS = {"div", "section", "ul", "ol", "dl", "table", "header", "figure", "
 class _Element:
     __slots__ = ("tag", "path", "parent", "marks", "unseen", "link", "article", "begin", "children")
 
-    def __init__(self, tag: str, path: str, parent: _Element | None, marks: frozenset[str], unseen: bool, link: bool,
+    def __init__(self, tag: str, path: int, parent: _Element | None, marks: frozenset[str], unseen: bool, link: bool,
                  article: _Element | None, begin: int) -> None:
         self.tag, self.path, self.parent, self.marks, self.unseen, self.link = tag, path, parent, marks, unseen, link
         self.article, self.begin, self.children = article, begin, []
@@ -88,22 +96,39 @@ def _labelled(tag: str, attributes: str, inside: bool) -> tuple[str, frozenset[s
     return ".".join([tag, *names]), frozenset(marks), unseen, holds
 
 
-def _noise(element: _Element | None, passed: set[str]) -> _Element | None:
-    """The outermost element around and with this one that has a mark that isn't passed over."""
-    found = None
-    while element:
-        if element.marks - passed:
-            found = element
-        element = element.parent
+def _digest(*parts: object) -> int:
+    """64 bits of some values together, as a signed number."""
+    return xxhash.xxh3_64_intdigest(repr(parts)) - (1 << 63)
+
+
+def _tag_end(page: str, at: int, unpaired: set[str]) -> int:
+    """Where the tag whose attributes begin at ``at`` ends, or -1.  Quotes enclose a value only behind
+    an equals sign and where they are closed; ``unpaired`` has those that no longer are."""
+    while found := STOP.search(page, at):
+        quote = found[0][-1]
+        if quote == ">":
+            return found.start()
+        end = -1 if quote in unpaired else page.find(quote, found.end())
+        if end < 0:
+            unpaired.add(quote)
+        at = max(found.end(), end + 1)
+    return -1
+
+
+def _noise(elements: list[_Element], passed: set[str]) -> dict[_Element, _Element | None]:
+    """For each element the outermost one around and with it that has a mark that isn't passed over."""
+    found: dict[_Element, _Element | None] = {}
+    for element in elements:  # parents come first
+        found[element] = found.get(element.parent) or (element if element.marks - passed else None)
     return found
 
 
-def _passed_marks(blocks: list[tuple[str, _Element, int]]) -> set[str]:
+def _passed_marks(blocks: list[tuple[str, _Element, int]], elements: list[_Element]) -> set[str]:
     """Marks that would take more of the text outside links than they leave."""
     passed: set[str] = set()
     while True:
         left, taken = 0, {}
-        noise = {element: _noise(element, passed) for _, element, _ in blocks}
+        noise = _noise(elements, passed)
         for _, element, size in blocks:
             if found := noise[element]:
                 taken[found.marks] = taken.get(found.marks, 0) + size
@@ -116,6 +141,23 @@ def _passed_marks(blocks: list[tuple[str, _Element, int]]) -> set[str]:
         passed |= most
 
 
+class _TextDigests:
+    """Digests of any run of texts, each from the digests of the texts up to its ends."""
+
+    FACTOR, INVERSE, BITS = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64), (1 << 64) - 1
+
+    def __init__(self, texts: list[str | None]) -> None:
+        self._sums, self._backs, power, back = [0], [1], 1, 1
+        for text in texts:
+            self._sums.append(self._sums[-1] + (0 if text is None else power * xxhash.xxh3_64_intdigest(text)) & self.BITS)
+            if text is not None:
+                power, back = power * self.FACTOR & self.BITS, back * self.INVERSE & self.BITS
+            self._backs.append(back)
+
+    def __call__(self, begin: int, end: int) -> int:
+        return ((self._sums[end] - self._sums[begin]) * self._backs[begin] & self.BITS) - (1 << 63)
+
+
 def _main_blocks(blocks: list[tuple[str, _Element, int]]) -> list[str]:
     """The blocks in marked articles, unless more text lies outside; several short articles are then teasers."""
     inside = sum(size for _, element, size in blocks if element.article)
@@ -125,13 +167,14 @@ def _main_blocks(blocks: list[tuple[str, _Element, int]]) -> list[str]:
     return [text for text, element, _ in blocks if len(articles) < 2 or not element.article]
 
 
-def read_page(page: str, low: frozenset[str] = frozenset()) -> tuple[str, list[tuple[str, str, str]]]:
-    """A page's main text without the branches in ``low``, and its branches.
+def read_page(page: str, low: frozenset[int] = frozenset()) -> tuple[str, set[tuple[int, int, int]]]:
+    """A page's main text without the nodes in ``low``, and its nodes, all told by digests.
 
     A branch is ``(path, tags of its children, text)``; a branch of noise has all of its text, others
-    have theirs without the noise in them.
+    have theirs without the noise in them.  A block of text is ``(its path and text, 0, 0)``.
     """
-    stack = [_Element("", "", None, frozenset(), False, False, None, 0)]
+    stack = [_Element("", 0, None, frozenset(), False, False, None, 0)]
+    elements, opened, unpaired = [stack[0]], Counter(), set()
     blocks: list[tuple[str, _Element, int]] = []
     containers: list[tuple[_Element, int]] = []
     line: list[str] = []
@@ -141,7 +184,7 @@ def read_page(page: str, low: frozenset[str] = frozenset()) -> tuple[str, list[t
         nonlocal linked
         if line:
             text = " ".join(html.unescape("".join(line)).split())
-            if text:
+            if text and (not low or _digest(stack[-1].path, text) not in low):
                 blocks.append((text, stack[-1], max(len(text) - linked, 0)))
             line.clear()
         linked = 0
@@ -156,6 +199,7 @@ def read_page(page: str, low: frozenset[str] = frozenset()) -> tuple[str, list[t
             if stack[-1].tag not in INLINE:
                 end_block()
             element = stack.pop()
+            opened[element.tag] -= 1
             if element.tag in CONTAINERS and not element.unseen:
                 containers.append((element, len(blocks)))
 
@@ -167,8 +211,13 @@ def read_page(page: str, low: frozenset[str] = frozenset()) -> tuple[str, list[t
         tag = (found[2] or "").lower()
         if not tag:
             continue
+        end = _tag_end(page, at, unpaired)
+        attributes, at = page[at:end], end + 1
+        if end < 0:  # the page breaks off within the tag
+            at = len(page)
+            break
         if found[1]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
+            depth = opened[tag] and next(k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag)
             if depth:
                 close(depth)
             elif tag == "p":
@@ -177,7 +226,7 @@ def read_page(page: str, low: frozenset[str] = frozenset()) -> tuple[str, list[t
         if tag not in INLINE and tag != "br":
             # A block ends an open paragraph, and an item its predecessor.
             ended = ENDED.get(tag, set()) | {"p"}
-            for k in range(len(stack) - 1, 0, -1):
+            for k in range(len(stack) - 1, 0, -1) if any(opened[t] for t in ended) else ():
                 if stack[k].tag in ended:
                     close(k)
                     break
@@ -192,50 +241,56 @@ def read_page(page: str, low: frozenset[str] = frozenset()) -> tuple[str, list[t
             close_at = page.find(">", at)
             at = close_at + 1 if end and close_at >= 0 else len(page)
             continue
+        close(DEEPEST)
         parent = stack[-1]
         parent.children.append(tag)
         if tag in VOID:
             continue
-        label, marks, unseen, holds = _labelled(tag, found[3], parent.article is not None)
-        path = parent.path if tag in INLINE else f"{parent.path}>{label}"
+        label, marks, unseen, holds = _labelled(tag, attributes, parent.article is not None)
+        path = parent.path if tag in INLINE else _digest(parent.path, label)
         if tag in INLINE:  # part of a block, which goes without it
             unseen, marks = unseen or bool(marks), frozenset()
         element = _Element(tag, path, parent, marks, parent.unseen or unseen or path in low, parent.link or tag == "a", parent.article, len(blocks))
         if holds and not element.article:
             element.article = element
         stack.append(element)
+        elements.append(element)
+        opened[tag] += 1
     if not stack[-1].unseen:
         add(page[at:])
     close(1)
     end_block()
-    passed = _passed_marks(blocks)
-    noise = {element: _noise(element, passed) for element in {e for _, e, _ in blocks} | {e for e, _ in containers}}
-    branches = [(e.path, " ".join(e.children), "\n".join(text for text, own, _ in blocks[e.begin:end] if noise[e] or not noise[own]))
-                for e, end in containers]
-    return "\n".join(_main_blocks([b for b in blocks if not noise[b[1]]])), branches
-
+    noise = _noise(elements, _passed_marks(blocks, elements))
+    every, clean = (_TextDigests([None if only_clean and noise[own] else text for text, own, _ in blocks]) for only_clean in (False, True))
+    nodes = {(e.path, _digest(" ".join(e.children)), (every if noise[e] else clean)(e.begin, end)) for e, end in containers}
+    nodes |= {(_digest(own.path, text), 0, 0) for text, own, _ in blocks if not noise[own]}
+    return "\n".join(_main_blocks([b for b in blocks if not noise[b[1]]])), nodes
 
-def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """``(host, low)``: for each host that has any, the paths whose pages all look and read alike."""
-    digest = lambda text: xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
+def unimportant_nodes(pages: DataFrame) -> DataFrame:
+    """``(host, low)``: for each host that has any, the branches that look and read alike on all their
+    pages, and the blocks whose very text many of the host's pages have."""
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {(host, path, digest(style), digest(text), digest(page))
-                    for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()) if page
-                    for path, style, text in read_page(page)[1]}
+            rows = [(host, *node, key) for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()) if page
+                    for key in [_digest(page)] for node in [(0, 0, 0), *read_page(page)[1]]]
             columns = zip(*rows) if rows else [()] * 5
             yield record_batch(**{name: pa.array(x, kind) for name, kind, x in zip(
-                ("host", "path", "style", "content", "page"), (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()), columns)})
+                ("host", "path", "style", "content", "page"), (pa.string(), *[pa.int64()] * 4), columns)})
 
     # Copies of a page count once, or an article that was copied would look like a notice.
-    nodes = pages.select("host", "html").mapInArrow(seen, "host string, path string, style long, content long, page long").distinct()
+    nodes = pages.select("host", "html").mapInArrow(seen, "host string, path long, style long, content long, page long").distinct()
+    is_block = (F.col("style") == 0) & (F.col("content") == 0)
     entropy = lambda n: F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)
-    by = lambda kind: (nodes.groupBy("host", "path", kind).agg(F.count("*").alias("n"))
+    by = lambda kind: (nodes.where(~is_block).groupBy("host", "path", kind).agg(F.count("*").alias("n"))
                        .groupBy("host", "path").agg(F.sum("n").alias("pages"), entropy(F.col("n")).alias(f"{kind}_entropy")))
-    importance = F.greatest("style_entropy", "content_entropy") / F.log("pages")
-    return (by("style").join(by("content").drop("pages"), ["host", "path"])
-            .where((F.col("pages") >= LEAST_PAGES) & (importance < LEAST_IMPORTANCE))
+    branches = by("style").join(by("content").drop("pages"), ["host", "path"]).select(
+        "host", "path", "pages", (F.greatest("style_entropy", "content_entropy") / F.log("pages")).alias("importance"))
+    # What a block's presence tells of a page, over what the rarest block's would.  Path 0 is the page itself.
+    counts = nodes.where(is_block).groupBy("host", "path").agg(F.count("*").alias("pages"))
+    site = counts.where("path = 0").select("host", F.col("pages").alias("site"))
+    blocks = counts.where("path <> 0").join(site, "host").select("host", "path", "pages", (1 - F.log("pages") / F.log("site")).alias("importance"))
+    return (branches.unionByName(blocks).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
             .groupBy("host").agg(F.collect_list("path").alias("low")))
 
 
@@ -257,7 +312,7 @@ def main_text(pages: DataFrame) -> DataFrame:
                      for page, low in zip(batch.column("html").to_pylist(), batch.column("low").to_pylist())]
             yield record_batch(page_id=batch.column("page_id"), url=batch.column("url"), text=pa.array(texts, pa.string()))
 
-    low = unimportant_branches(pages).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
+    low = unimportant_nodes(pages).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
     pages = pages.withColumn("group", F.pmod(F.xxhash64("page_id"), F.lit(GROUPS)).cast("int"))
     return pages.join(low.hint("shuffle_hash"), ["host", "group"], "left").select("page_id", "url", "html", "low").mapInArrow(
         extracted, "page_id long, url string, text string")

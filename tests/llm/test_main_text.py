@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from quayside.llm.main_text import main_text, read_page
@@ -25,11 +27,32 @@ from quayside.llm.main_text import main_text, read_page
     ("<p>Short.</p><div id=comments>A remark that is much longer than the text.</div>", "Short."),
     ("<div><p>The main text stands in a plain branch.</div><article>teaser one</article><article>teaser two</article>",
      "The main text stands in a plain branch."),
+    ("""<p class="a"">Hello</p><p title='b>there</p><p>you""", "Hello\nthere\nyou"),
+    ("<p>The text of it.</p><p class=disclaimer>No advice.</p><section id=discussion><p>I disagree.</section>", "The text of it."),
+    ("<p>One</p><a href='x", "One"),
 ])
 def test_pages(page, text):
     assert read_page(page)[0] == text
 
 
+@pytest.mark.parametrize("part, after", [("<a ", ""), ("<div>", "x"), ("</p></b>", "x"), ("<a b='", ">x"), ("<b>", "x"), ("<! ", ""), ("<ul><li>", "x"),
+                                         ("<p =" + " " * 50, "><p>x"), ("&", "x"), ("<!--", ""), ("<b><h2></b>", "x")])
+def test_broken_pages_take_seconds(part, after):
+    """A million characters of one made-up fault."""
+    began = time.process_time()
+    text, _ = read_page("<p>start</p>" + part * (1_000_000 // len(part)) + after)
+    assert text.startswith("start") and text.endswith(after[-1:]) and time.process_time() - began < 30
+
+
+def test_plain_notices_that_a_site_repeats_go(spark):
+    """Notices stand at changing places among the article's own paragraphs; some headings recur on a few pages."""
+    own = lambda k: [f"Story {k}", f"Text {k}", *(["Summary"] if k % 10 == 0 else []), f"More {k}"]
+    page = lambda k: "<article><h1>{}</h1>{}</article>".format(own(k)[0], "".join(
+        f"<p>{x}" for x in [*own(k)[1:1 + k % 2], "All opinions are our own.", *own(k)[1 + k % 2:]]))
+    pages = spark.createDataFrame([(k, "http://site.example/", page(k)) for k in range(40)], "page_id long, url string, html string")
+    assert {r.page_id: r.text.split("\n") for r in main_text(pages).collect()} == {k: own(k) for k in range(40)}
+
+
 def test_branches_that_repeat_across_a_site_go(spark):
     page = lambda k: (f"<body><div class=x1><p>Welcome to our site</div><div class=post><h2>Story {k}</h2><p>Text {k} of it.</div>"
                       f"<div class=x2>All rights {k % 2}</div></body>")
