@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -25,8 +26,11 @@ from quayside.llm.batches import record_batch
 from quayside.workspace import cut_lineage
 
 END_OF_DOCUMENT = 1
-#: Ranks are counted in so many groups for each length, so that no length is ranked in one task.
-RANK_GROUPS = 64
+#: Pieces of one length are ranked in groups of about so many, and 64 groups at least, so that no
+#: length is ranked in one task.
+RANKED, LEAST_GROUPS = 100_000, 64
+#: Runs of white space or other characters from this length on go through the tokenizer itself.
+LONG_RUN = re.compile(r"\s{1000}|\S{1000}")
 #: Encoded words a worker keeps before it starts anew.
 KEPT_WORDS = 500_000
 #: How byte-level BPE vocabularies of this family part a text before merging.
@@ -58,6 +62,8 @@ class Encoder(dict):
                                            mergeable_ranks=byte_ranks(self._tokenizer))
 
     def _ids(self, text: str) -> bytes:
+        if len(text) >= 1000 and LONG_RUN.search(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
@@ -155,7 +161,7 @@ def packed(docs: DataFrame, tokenizer_path: str, size: int = 2048) -> DataFrame:
     columns are ignored; an empty table gives an empty result.
     """
     found = cut_lineage(pieces(docs, tokenizer_path, size))
-    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_GROUPS))
+    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(max(LEAST_GROUPS, found.count() // RANKED)))
     found = found.withColumn("rank_group", group)
     counts = found.groupBy("length", "rank_group").agg(F.count("*").alias("n"))
     histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
@@ -166,7 +172,7 @@ def packed(docs: DataFrame, tokenizer_path: str, size: int = 2048) -> DataFrame:
         Window.partitionBy("length").orderBy("rank_group")) - F.col("n")).alias("before"))
     ranked = (found.withColumn("own", F.row_number().over(
                   Window.partitionBy("length", "rank_group").orderBy("doc_id", "start")) - 1)
-              .join(F.broadcast(before), ["length", "rank_group"])  # size * RANK_GROUPS rows at most
+              .join(before, ["length", "rank_group"])
               .withColumn("rank", F.col("own") + F.col("before")))
     return (ranked.join(F.broadcast(patterns), "length")  # a few rows for each length
                   .where("rank >= low and rank < high")

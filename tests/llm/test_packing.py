@@ -25,6 +25,13 @@ def test_ids():
         assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_long_runs():
+    """Runs that the faster library can't take."""
+    tokenizer, encode = Tokenizer.from_file(PATH), Encoder(PATH)
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 2_000_000, "x y " + "ab" * 100_000 + "\t" * 5000, "\u3000" * 3000 + "x"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_patterns_place_everything():
     rnd = random.Random(1)
     for size in (8, 100):
