@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import logging
 import sys
+from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark import cloudpickle
@@ -30,9 +31,15 @@ def publish_key_week_orc(df: DataFrame, path: str, key: str = "city",
     write_orc(text, path, partition_by=[key, week])
 
 
-def read_key_week_orc(spark: SparkSession, path: str, week: str = "semana") -> DataFrame:
-    """Read the keyed weekly ORC table; the week folder becomes a date column."""
-    df = spark.read.orc(path)
+def read_key_week_orc(spark: SparkSession, path: str, week: str = "semana", key: str = "city",
+                      columns: Sequence[str] | None = None) -> DataFrame:
+    """Read the keyed weekly ORC table as text, the week folder as a date.
+
+    Keys stay as they are even where all look like numbers.  With ``columns`` a table without any week
+    is read too, as an empty one.
+    """
+    names = [*columns, key, week] if columns else spark.read.orc(path).columns
+    df = spark.read.schema(", ".join(f"`{c}` string" for c in names)).orc(path)
     return df.withColumn(week, F.col(week).cast("date"))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -280,6 +281,24 @@ def export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(dest)
 
 
+def refetch_weeks(spark: SparkSession, lake_path: str, template: str, land: str, first_week: str, last_week: str,
+                  secret: str = "") -> DataFrame:
+    """Request every published city-week from ``first_week`` to ``last_week`` again and replace those
+    that were answered, each whole; returns the table read back.
+
+    A week without a response is logged and keeps its rows, and no other week's files are touched.  The
+    response's own columns decide what is published, so it may tell when it was fetched.
+    """
+    from quayside.operators.publish import publish_key_week_orc, read_key_week_orc
+    published = read_key_week_orc(spark, lake_path)
+    columns = [c for c in published.columns if c not in ("city", "semana")]
+    weeks = published.select("city", "semana").where(F.col("semana").between(
+        F.lit(first_week).cast("date"), F.lit(last_week).cast("date"))).distinct()
+    landed = fetch_weeks(spark, requests_from_template(weeks, template), land, secret, columns=columns)
+    publish_key_week_orc(landed.select(*columns, "city", "semana"), lake_path)
+    return read_key_week_orc(spark, lake_path)
+
+
 # ---------------------------------------------------------------- fetching and the weekly load
 
 def requests_from_template(weeks: DataFrame, template: str, days: int = 6) -> DataFrame:
@@ -291,7 +310,7 @@ def requests_from_template(weeks: DataFrame, template: str, days: int = 6) -> Da
 
 
 def fetch_weeks(spark: SparkSession, requests: DataFrame, land: str, secret: str = "",
-                parallelism: int | None = None) -> DataFrame:
+                parallelism: int | None = None, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
     """Fetch one CSV per request into ``land`` and return the landed rows tagged with the
     request's city and week; a request without a response adds no rows."""
     from quayside.sources.feed import fetch_to_landing, read_landed_feed
@@ -303,8 +322,8 @@ def fetch_weeks(spark: SparkSession, requests: DataFrame, land: str, secret: str
         log.warning("%d requests had no response", n_missing)
     if spark.read.parquet(f"{land.rstrip('/')}/_requests").where("status = 'ok'").isEmpty():
         return spark.createDataFrame([], ", ".join(
-            [f"{c} string" for c in FEED_COLUMNS] + ["city string", "semana date"]))
-    return read_landed_feed(spark, land, FEED_COLUMNS)
+            [f"{c} string" for c in columns] + ["city string", "semana date"]))
+    return read_landed_feed(spark, land, columns)
 
 
 def land_projections(landed: DataFrame, root: str) -> None:
@@ -335,7 +354,7 @@ def weekly_load(spark: SparkSession, cities: DataFrame, template: str, root: str
     from quayside.streaming.upserts import _exists
     lake_path = f"{root}/lake"
     if _exists(spark, lake_path):
-        loaded = read_key_week_orc(spark, lake_path).select("city", "semana").distinct()
+        loaded = read_key_week_orc(spark, lake_path, columns=FEED_COLUMNS).select("city", "semana").distinct()
     else:
         loaded = spark.createDataFrame([], "city string, semana date")
     pending = pending_weeks(cities, loaded, start, as_of)
@@ -345,7 +364,7 @@ def weekly_load(spark: SparkSession, cities: DataFrame, template: str, root: str
     landed = fetch_weeks(spark, requests_from_template(pending, template), land, secret)
     land_projections(landed, f"{root}/projections")
     publish_key_week_orc(landed.select("city", "semana", *FEED_COLUMNS), lake_path)
-    published = read_key_week_orc(spark, lake_path)
+    published = read_key_week_orc(spark, lake_path, columns=FEED_COLUMNS)
     checks = {"unique_city_day": quality.unique(published, ["city", "datetime"]),
               "datetime_present": published.where(F.col("datetime").isNull())}
     quality.gate(quality.failure_report(spark, checks), f"{root}/checks")

@@ -11,7 +11,7 @@ from pathlib import Path
 
 from quayside.operators import publish
 from quayside.operators.lake import read_day_lake, write_canonical
-from quayside.plans.weather import FEED_COLUMNS, weekly_load
+from quayside.plans.weather import FEED_COLUMNS, refetch_weeks, weekly_load
 
 MONDAYS = [dt.date(2026, 1, 5), dt.date(2026, 1, 12)]
 
@@ -59,3 +59,29 @@ def test_a_large_day_is_parted(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     count = lambda day: len(list(Path(path, f"date={day}").glob("part-*.csv")))
     assert (count("2026-01-01"), count("2026-01-02")) == (3, 1)
+
+
+def test_first_load_without_any_response(spark):
+    feed, root = Path(tempfile.mkdtemp(prefix="feed-")), tempfile.mkdtemp(prefix="weather-")
+    cities = spark.createDataFrame([("007", True, dt.date(2026, 1, 1))], "city string, active boolean, added_on date")
+    load = lambda: weekly_load(spark, cities, f"file://{feed}/{{start}}.csv", root, "2026-01-01", "2026-01-12").collect()
+    assert load() == []
+    _respond(feed, MONDAYS[0], 20)
+    assert [(r.city, r.temp_avg) for r in load()] == [("007", 20.0)]
+
+
+def test_refetching_chosen_weeks(spark):
+    """The first week's new response lacks a day, the second has none, and the third isn't asked for."""
+    feed, path = Path(tempfile.mkdtemp(prefix="feed-")), tempfile.mkdtemp(prefix="weather-") + "/lake"
+    weeks = [*MONDAYS, dt.date(2026, 1, 19)]
+    rows = [("12", m.isoformat(), (m + dt.timedelta(d)).isoformat(), "old") for m in weeks for d in (0, 1)]
+    publish.publish_key_week_orc(spark.createDataFrame(rows, "city string, semana string, datetime string, temp string"), path)
+    for monday in (weeks[0], weeks[2]):
+        (feed / f"{monday}.csv").write_text(f"datetime,temp\n{monday},new\n")
+    files = lambda: {p: p.stat().st_mtime_ns for p in Path(path).rglob("part-*") if "2026-01-05" not in str(p)}
+    before = files()
+    for _ in range(2):
+        table = refetch_weeks(spark, path, f"file://{feed}/{{start}}.csv", tempfile.mkdtemp(prefix="landing-"), "2026-01-05", "2026-01-12")
+        assert sorted((r.city, r.semana, r.datetime, r.temp) for r in table.collect()) == [
+            ("12", weeks[0], "2026-01-05", "new"), *(("12", dt.date.fromisoformat(m), day, "old") for _, m, day, _ in rows[2:])]
+    assert files() == before
