@@ -6,12 +6,14 @@ import csv
 import datetime as dt
 import io
 import re
+import tempfile
 from collections import Counter, defaultdict
 
 from quayside.functions.cleaning import NULL_TOKENS
 from quayside.functions.headers import normalize_names
+from quayside.operators.lake import read_day_lake
 from quayside.plans import sales
-from quayside.plans.lake_runs import EXPORT_TEXT, landed_sales_lake_load
+from quayside.plans.lake_runs import EXPORT_TEXT, LANDED_LAKE, landed_sales_lake_load, merge_landed_sales
 
 
 def day_of(text: str | None) -> dt.date | None:
@@ -51,6 +53,19 @@ def test_landed_sales_lake(spark, sf001):
     assert len(expected) > 500 and found == expected
 
 
+def test_later_exports_rewrite_only_the_days_they_change(spark):
+    """Made-up exports merged one by one, the latest first and one of them twice."""
+    root, t = tempfile.mkdtemp(prefix="landed-"), dt.datetime(2026, 2, 1)
+    texts = ["Código;Data e hora\n1;01/01/2026 10:00\n2;02/01/2026 10:00\n3;03/01/2026 10:00\n;03/01/2026 10:00\n",
+             "Data e hora;Código\n04/01/2026 10:00;2\n;3\n"]
+    files = spark.createDataFrame([(k, f"Vendas_{k}.csv", t + dt.timedelta(k), x.encode()) for k, x in enumerate(texts)],
+                                  "file_id long, file_name string, landed_at timestamp_ntz, content binary")
+    touched = [[d.day for d in merge_landed_sales(spark, files.where(f"file_id = {k}"), f"{root}/lake", f"{root}/{n}")] for n, k in enumerate((1, 0, 1))]
+    assert touched == [[4], [1, 3], [4]]
+    rows = read_day_lake(spark, f"{root}/lake", LANDED_LAKE).collect()
+    assert sorted((r.date.day, r.Codigo or "", r.file_name) for r in rows) == [(1, "1", "Vendas_0.csv"), (3, "", "Vendas_0.csv"), (4, "2", "Vendas_1.csv")]
+
+
 def test_retention(spark):
     visits = [("a", "2026-01-05"), ("a", "2026-01-09"), ("a", "2026-03-01"), ("b", "2026-01-31"), ("c", "2026-03-31"), ("c", "2027-03-01")]
     df = spark.createDataFrame([(c, dt.date.fromisoformat(d)) for c, d in visits], "client_code string, date date")
