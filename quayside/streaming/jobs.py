@@ -32,11 +32,11 @@ LANDED_SCHEMA = StructType([StructField("file_id", LongType()),
 # ------------------------------------------------------------------ landed sales files
 
 def ingest_new_sales_files(spark: SparkSession, source_dir: str, root: str,
-                           files_per_batch: int = 10) -> DataFrame:
+                           files_per_batch: int = 10, archive: str | None = None) -> DataFrame:
     """Parse every newly landed ``Vendas_*.csv`` file once: decoded, headers normalised, rows
     numbered from 1 with their ``Codigo`` and ``Dataehora``.  Files with a row longer than the
-    header add no rows and are listed in ``<root>/rejected``.  Returns all rows ingested so
-    far, by this and earlier runs."""
+    header add no rows and are listed in ``<root>/rejected``.  With ``archive`` processed arrivals
+    move there (see ``stream_files``).  Returns all rows ingested so far, by this and earlier runs."""
     rows_dir, rejected_dir = f"{root}/rows", f"{root}/rejected"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -53,7 +53,7 @@ def ingest_new_sales_files(spark: SparkSession, source_dir: str, root: str,
         landed.rejected_files(parsed).write.mode("overwrite").parquet(
             f"{rejected_dir}/batch={batch_id}")
 
-    run_available(stream_files(spark, source_dir, LANDED_SCHEMA, files_per_batch), handle,
+    run_available(stream_files(spark, source_dir, LANDED_SCHEMA, files_per_batch, archive), handle,
                   f"{root}/checkpoint", "ingest_sales_files")
     if not _exists(spark, rows_dir):
         return spark.createDataFrame([], "file_id bigint, row_no bigint, Codigo string, "
