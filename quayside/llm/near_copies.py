@@ -2,11 +2,10 @@
 
 Fingerprints of 64 bits that differ in few bits differ in at most as many bytes, so they agree in
 a guaranteed number of byte positions.  An inverted index lists the distinct fingerprints under
-the values of their bytes at such positions; a list for one byte alone would hold a 256th of the
-corpus, so each list is keyed by as many positions at once as must agree.  Within a list only the
-other bytes vary, which bounds its length (65,536 for two bits), however many documents are alike.
-Pairs from a list are tallied over all eight positions, kept from the guaranteed minimum on, and
-verified bit by bit.
+the values of their bytes at some positions; a list for one byte alone would hold a 256th of the
+corpus, so each list is keyed by several at once, one fewer than must agree.  The pairs of a list have
+their equal bytes tallied over all eight positions; those that reach the guaranteed minimum are
+retained and verified bit by bit.
 """
 
 from __future__ import annotations
@@ -64,7 +63,8 @@ def linked(owners: DataFrame, max_bits: int) -> DataFrame:
 
     ``owners`` holds distinct fingerprints, each with its ``owner``.
     """
-    free = list(combinations(range(POSITIONS), max_bits))
+    n_free = max_bits + 1
+    free = list(combinations(range(POSITIONS), n_free))
     mask = lambda positions: ~sum(255 << 8 * p for p in positions) & (1 << 64) - 1
     signed = lambda x: x - (1 << 64) if x >> 63 else x
     lists = F.array(*(F.struct(F.lit(k).alias("list"), F.col("fp").bitwiseAND(F.lit(signed(mask(p)))).alias("key"),
@@ -76,7 +76,7 @@ def linked(owners: DataFrame, max_bits: int) -> DataFrame:
     # A pair that agrees in more positions stands in several lists.  Only the first yields it: the
     # one whose free positions are the bytes that differ, filled up from the lowest positions.
     first = F.expr(" and ".join(
-        f"(a.free[{k}] = {k} or ((a.fp ^ b.fp) & shiftleft(255L, 8 * a.free[{k}])) != 0)" for k in range(max_bits)))
+        f"(a.free[{k}] = {k} or ((a.fp ^ b.fp) & shiftleft(255L, 8 * a.free[{k}])) != 0)" for k in range(n_free)))
     return (index.alias("a").join(index.alias("b"), (F.col("a.list") == F.col("b.list"))
                                   & (F.col("a.key") == F.col("b.key")) & (F.col("a.fp") < F.col("b.fp"))
                                   & (tally >= POSITIONS - max_bits) & first & (F.bit_count(differs) <= max_bits))
