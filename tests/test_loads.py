@@ -62,7 +62,7 @@ def test_foreign_folders_in_the_lake_are_ignored(spark):
 def test_quotes_long_fields_and_wide_headers(spark):
     long_text, wide = "y" * 300_000, [f"c{k}" for k in range(200)]
     files = {1: f'a;b;c\r\n1"x;2"y;3\r\n"{long_text}";"q""\r\nr";\r\n', 2: ";".join(wide) + "\n" + ";".join(map(str, range(200))) + "\n",
-             3: "a;b\n1;2;3\n"}
+             3: "a;b\n1;2;3\n", 4: "a;b\n" + "1;" * 30_000 + "\n"}
     df = spark.createDataFrame([(k, f"Vendas_{k}.csv", RUNS[0], bytearray(v.encode())) for k, v in files.items()],
                                "file_id long, file_name string, landed_at timestamp_ntz, content binary")
     parsed = parse_kinds(spark, df, tempfile.mkdtemp(prefix="landed-"))["Vendas_"]
@@ -70,7 +70,7 @@ def test_quotes_long_fields_and_wide_headers(spark):
            for r in landed.long_values(parsed, landed.normalized_headers(parsed)).collect()}
     expected = {(1, 1, "a"): '1"x', (1, 1, "b"): '2"y', (1, 1, "c"): "3", (1, 2, "a"): long_text, (1, 2, "b"): 'q"\r\nr'}
     assert got == expected | {(2, 1, f"c{k}"): str(k) for k in range(200)}
-    assert [r.file_id for r in landed.rejected_files(parsed).collect()] == [3]
+    assert sorted(r.file_id for r in landed.rejected_files(parsed).collect()) == [3, 4]
 
 
 def test_absent_and_empty_exports(spark):

@@ -10,6 +10,7 @@ from pathlib import Path
 
 from quayside.functions.cleaning import NULL_TOKENS
 from quayside.operators import lake
+from quayside.operators.day_notes import column_profile
 from quayside.plans import sales_facts, sales_lake_care
 from quayside.plans.clients import client_history
 from quayside.plans.sales import lake_rows, load_sales_lake, read_sales_lake, sales_lake_schema
@@ -47,6 +48,21 @@ def test_erasing_clients(spark):
     assert sales_lake_care.erase_clients(spark, path, schema, codes) == 2
 
 
+def test_a_profile_reads_only_changed_days(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="lake-") + "/lake"
+    rows = [(str(k), "x" if k % 2 else None, dt.date(2026, 1, 1 + k % 3)) for k in range(3000)]
+    df = spark.createDataFrame(rows, "a string, b string, date date")
+    lake.write_canonical(df, path, partition_by=["date"])
+    read, real = [], lake.read_days
+    monkeypatch.setattr(lake, "read_days", lambda spark, path, schema, days, *rest: read.append(days) or real(spark, path, schema, days, *rest))
+    profile = lambda: {r.column_name: (r.position, r.n_rows, r.n_nulls, r.approx_distinct) for r in column_profile(spark, path, df.schema).collect()}
+    first = profile()
+    assert first["b"] == (2, 3000, 1500, 1) and first["a"][:3] == (1, 3000, 0) and abs(first["a"][3] - 3000) < 150
+    lake.write_canonical(df.where("date = '2026-01-02'").limit(10), path, partition_by=["date"])
+    assert profile()["a"][1] == 2010 == profile()["a"][1]
+    assert [len(days) for days in read] == [3, 1]
+
+
 def test_comparing_days(spark):
     sales = spark.createDataFrame(SALES, COLUMNS)
     whole = lake_rows(sales)
