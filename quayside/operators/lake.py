@@ -94,6 +94,13 @@ def remove_own(spark: SparkSession, folder: str) -> None:
     file_system(spark, folder).delete(_hadoop_path(spark, folder), True)
 
 
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies in a folder, none if there is no such folder."""
+    if not exists(spark, folder):
+        return []
+    return [status.getPath().getName() for status in file_system(spark, folder).listStatus(_hadoop_path(spark, folder))]
+
+
 def _day_folders(spark: SparkSession, path: str, date_col: str) -> dict[str, str]:
     """The lake's day folders by ISO day; anything else in the lake is left out."""
     root, fs = _hadoop_path(spark, path), file_system(spark, path)
@@ -152,8 +159,8 @@ def replace_days(spark: SparkSession, rows: DataFrame, lake_path: str, days: Seq
     rows.write.parquet(f"{pending}/rows")
     for name, table in (beside or {}).items():
         table.write.parquet(f"{pending}/beside/{name}")
-    # Written last: with it the copy is whole.
-    spark.createDataFrame([(d,) for d in days], "day date").coalesce(1).write.parquet(f"{pending}/days")
+    for name in [*(f"days/{d.isoformat()}" for d in days), "complete"]:  # with the last one the copy is whole
+        file_system(spark, pending).mkdirs(_hadoop_path(spark, f"{pending}/{name}"))
     _publish(spark, pending, lake_path, date_col)
     remove_own(spark, pending)
 
@@ -161,30 +168,24 @@ def replace_days(spark: SparkSession, rows: DataFrame, lake_path: str, days: Seq
 def publish_pending(spark: SparkSession, lake_path: str, date_col: str = "date") -> int:
     """Publish what a crashed ``replace_days`` has finished writing; returns how many copies."""
     root, n = f"{lake_path.rstrip('/')}-pending", 0
-    fs, path = file_system(spark, root), lambda p: _hadoop_path(spark, p)
-    if not exists(spark, root):
-        return n
-    for status in fs.listStatus(path(root)):
-        pending = f"{root}/{status.getPath().getName()}"
-        if exists(spark, f"{pending}/days/_SUCCESS") and not exists(spark, f"{pending}/published"):
+    for pending in [f"{root}/{name}" for name in _names(spark, root)]:
+        if exists(spark, f"{pending}/complete") and not exists(spark, f"{pending}/published"):
             log.warning("%s was left unpublished by a crash; publishing it now", pending)
             _publish(spark, pending, lake_path, date_col)
-            fs.mkdirs(path(f"{pending}/published"))
+            file_system(spark, root).mkdirs(_hadoop_path(spark, f"{pending}/published"))
             n += 1
     return n
 
 
 def _publish(spark: SparkSession, pending: str, lake_path: str, date_col: str) -> None:
     rows = spark.read.parquet(f"{pending}/rows")
-    days = {r[0] for r in spark.read.parquet(f"{pending}/days").collect()}
     write_canonical(rows, lake_path, partition_by=[date_col])
-    if days:
-        emptied = days - {r[0] for r in rows.select(date_col).distinct().collect()}
+    if days := set(_names(spark, f"{pending}/days")):
+        emptied = days - {r[0].isoformat() for r in rows.select(date_col).distinct().collect()}
         folders = _day_folders(spark, lake_path, date_col)
-        for folder in [folders[d.isoformat()] for d in sorted(emptied) if d.isoformat() in folders]:
+        for folder in [folders[day] for day in sorted(emptied) if day in folders]:
             write_canonical(rows.limit(0).drop(date_col), folder)
-    fs, beside = file_system(spark, pending), _hadoop_path(spark, f"{pending}/beside")
-    for name in [s.getPath().getName() for s in fs.listStatus(beside)] if fs.exists(beside) else []:
+    for name in _names(spark, f"{pending}/beside"):
         spark.read.parquet(f"{pending}/beside/{name}").write.mode("overwrite").parquet(f"{lake_path.rstrip('/')}-{name}")
 
 

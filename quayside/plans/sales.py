@@ -316,6 +316,31 @@ def retention(visits: DataFrame) -> DataFrame:
         (F.col("n_active") / F.col("cohort_size")).alias("retention"))
 
 
+def restatements(sales: DataFrame) -> DataFrame:
+    """``(month, known_at, n_sales, net_total, change)``: each month's figures whenever an extraction
+    changed them.
+
+    An extraction adds its sales' figures to their months and takes off what the one before it that held
+    the same sale had put there.  So every row is read once, whatever the number of extractions.
+    """
+    clean = null_tokens(sales).withColumn("date", F.to_date(parse_day_first_time("Dataehora")))
+    held = clean.select("Codigo", "extracted_at").distinct().withColumn(
+        "until", F.lead("extracted_at").over(Window.partitionBy("Codigo").orderBy("extracted_at")))
+    figures = (_not_cancelled(clean.where("date IS NOT NULL")).groupBy("Codigo", "extracted_at", month_start("date").alias("month"))
+               .agg(F.coalesce(F.sum(parse_decimal_comma("Liquido")), F.lit(0)).alias("net")).join(held, ["Codigo", "extracted_at"]))
+    moves = F.explode(F.array(F.struct(F.col("extracted_at").alias("known_at"), F.lit(1).alias("sign")),
+                              F.struct(F.col("until").alias("known_at"), F.lit(-1).alias("sign"))))
+    changes = (figures.select("month", "net", moves.alias("at")).where("at.known_at IS NOT NULL").groupBy("month", "at.known_at")
+               .agg(F.sum("at.sign").alias("sales"), dec2(F.sum(F.col("net") * F.col("at.sign"))).alias("change")).where("sales <> 0 OR change <> 0"))
+    so_far = Window.partitionBy("month").orderBy("known_at")
+    return changes.select("month", "known_at", F.sum("sales").over(so_far).alias("n_sales"), dec2(F.sum("change").over(so_far)).alias("net_total"), "change")
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How later sales extractions restated each month's net revenue."""
+    return restatements(sale_rows(spark, tables_dir))
+
+
 def sales_by_species(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sale lines and net revenue per species of the sold-to animal."""
     return _species_totals(spark, tables_dir, ["month", "species"])

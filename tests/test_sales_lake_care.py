@@ -125,3 +125,44 @@ def test_load_audit_against_a_replay(spark, sf001):
     got = weather_load_audit(spark, sf001).collect()
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
     assert {r.status for r in got} == {"missing", "published", "replaced"}
+
+
+def corrections() -> list[tuple]:
+    """Sales of three made-up extractions, some of which move, change, are cancelled or lose their day."""
+    run = lambda k, *row, **more: ("run" + str(k), dt.datetime(2026, 2, 1 + k), *sale(0, *row, **more)[2:])
+    moved = lambda row, when, amount="1.234,50": tuple(when if i == 3 else amount if i == 12 else v for i, v in enumerate(row))
+    return [run(0, "1", 1, "7"), run(0, "1", 1, "7"), run(1, "1", 2, "7"), run(0, "2", 3, "7"), run(1, "2", 3, "7", status="Cancelada"), run(1, "3", 4, "7"),
+            run(2, "4", 5, "7"), run(1, "4", 6, "7"), moved(run(0, "5", 1, "7"), "28/02/2026 9:00"), moved(run(1, "5", 1, "7"), None), run(2, "5", 7, "7"),
+            run(0, "6", 8, "7"), moved(run(1, "6", 8, "7"), "08/01/2026 10:00", "N/A"), run(0, "7", 9, "7"), run(2, "7", 9, "7"), moved(run(0, "8", 9, "7"), None), run(1, "8", 10, "7")]
+
+
+def test_withdrawing_an_extraction(spark):
+    sales, at = spark.createDataFrame(corrections(), COLUMNS), dt.datetime(2026, 2, 2)
+    path, schema = tempfile.mkdtemp(prefix="lake-") + "/lake", sales_lake_schema(sales)
+    load_sales_lake(sales, path, strict=False)
+    files = lambda: {p: p.stat().st_mtime_ns for p in Path(path).rglob("*.csv")}
+    before = files()
+    days = sales_lake_care.withdraw_extraction(spark, path, sales, at)
+    assert days == ["2026-01-01", "2026-01-02", "2026-01-03", "2026-01-04", "2026-01-08", "2026-01-10"]
+    expected = lake_rows(sales.where("source_file <> 'run1'")).collect()
+    assert Counter(read_sales_lake(spark, path, schema).collect()) == Counter(expected)
+    after = files()
+    assert {str(p)[len(path) + 6:][:10] for p in before if after.get(p) == before[p]} == {"2026-01-05", "2026-01-07", "2026-01-09"}
+    assert sales_lake_care.withdraw_extraction(spark, path, sales, at) == [] and files() == after
+
+
+def test_restatements_against_every_lake_known(spark):
+    from quayside.plans.sales import restatements
+    sales, expected, last = spark.createDataFrame(corrections(), COLUMNS), set(), {}
+    for k in range(3):
+        now = {}
+        for r in lake_rows(sales.where(f"source_file <= 'run{k}'")).where("Situacao <> 'Cancelada'").collect():
+            codes, net = now.get(r.date.replace(day=1), (set(), Decimal(0)))
+            now[r.date.replace(day=1)] = (codes | {r.Codigo}, net + (Decimal(r.Liquido.replace(".", "").replace(",", ".")) if r.Liquido else 0))
+        now = {month: (len(codes), net) for month, (codes, net) in now.items()}
+        for month in now | last:
+            new, old = now.get(month, (0, Decimal(0))), last.get(month, (0, Decimal(0)))
+            if new != old:
+                expected.add((month, dt.datetime(2026, 2, 1 + k), *new, new[1] - old[1]))
+        last = now
+    assert {tuple(r) for r in restatements(sales).collect()} == expected and len(expected) == 5
