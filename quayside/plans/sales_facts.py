@@ -58,3 +58,27 @@ def vaccine_recall_list(spark: SparkSession, tables_dir: str, as_of: str = "2026
     phones = client_versions(newest_extraction(patient_rows(spark, tables_dir))).select(
         F.col("Cliente_Codigo").alias("client_code"), F.col("Telefone").alias("phone"))
     return due.join(phones, "client_code", "left").select("client_code", "animal", "Item", "last_date", "due_date", "phone")
+
+
+def bought_together(rows: DataFrame) -> DataFrame:
+    """``(item_a, item_b, n_both, n_a, n_b, lift)`` for every pair of items that share a visit.
+
+    A visit is a client and a day, and an item counts once in it.  ``lift`` compares the visits with both
+    items with what their own frequencies would give by chance.
+    """
+    sold = rows.where(~F.col("Situacao").eqNullSafe(F.lit(CANCELLED))).select(
+        client_code("Cliente_Tutor").alias("client_code"), "date", F.lower(F.trim("Item")).alias("item"))
+    visits = (sold.where((F.col("client_code") != WALK_IN_CLIENT) & (F.col("item") != "")).groupBy("client_code", "date")
+              .agg(F.sort_array(F.collect_set("item")).alias("items")))
+    pairs = F.expr("explode(flatten(transform(items, (a, i) -> transform(slice(items, i + 2, size(items)), b -> struct(a AS item_a, b AS item_b)))))")
+    both = visits.select(pairs.alias("pair")).groupBy("pair.item_a", "pair.item_b").agg(F.count("*").alias("n_both"))
+    single = visits.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n"))
+    own = lambda side: single.select(F.col("item").alias(f"item_{side}"), F.col("n").alias(f"n_{side}"))
+    n_visits = visits.agg(F.count("*").alias("n_visits"))  # one row
+    return both.join(own("a"), "item_a").join(own("b"), "item_b").crossJoin(n_visits).select(
+        "item_a", "item_b", "n_both", "n_a", "n_b", (F.col("n_both") * F.col("n_visits") / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which items clients take on the same visit more often than chance."""
+    return bought_together(lake_rows(sale_rows(spark, tables_dir)))

@@ -166,3 +166,30 @@ def test_restatements_against_every_lake_known(spark):
                 expected.add((month, dt.datetime(2026, 2, 1 + k), *new, new[1] - old[1]))
         last = now
     assert {tuple(r) for r in restatements(sales).collect()} == expected and len(expected) == 5
+
+
+def test_merging_clients(spark):
+    """Made-up people: codes 3, 5 and 8 are one of them."""
+    code = lambda k: f"{k:09d}"
+    values = {3: (None, "t3", None), 5: ("Eva", "t5", None), 8: ("Eve", None, "m8"), 9: ("Rui", None, None)}
+    versions = spark.createDataFrame([(code(k), RUNS[0], n, t, m, None, None, None) for k, (n, t, m) in values.items()],
+                                     "Cliente_Codigo string, extracted_at timestamp_ntz, Nome string, CPF_CNPJ string, E_mail string, Telefone string, Cidade string, UF string")
+    groups = spark.createDataFrame([(code(k), code(3), 3) for k in (3, 5, 8)], "Cliente_Codigo string, group_id string, group_size long")
+    rows = [sale(0, "1", 1, "3"), sale(0, "1", 1, code(5)), sale(0, "2", 2, "8"), sale(0, "3", 2, "8", status="Cancelada"), sale(0, "4", 3, "77")]
+    sales = spark.createDataFrame(rows, COLUMNS)
+    got = {r.client_code: r for r in sales_lake_care.merged_clients(versions, groups, lake_rows(sales)).collect()}
+    assert got[code(3)][1:] == ([code(3), code(5), code(8)], "Eva", "t3", "m8", None, None, None, 2, Decimal("3703.50"))
+    assert got[code(9)][1:] == ([code(9)], "Rui", None, None, None, None, None, 0, Decimal(0)) and len(got) == 2
+    path, schema = tempfile.mkdtemp(prefix="lake-") + "/lake", sales_lake_schema(sales)
+    load_sales_lake(sales, path, strict=False)
+    moved = groups.where("Cliente_Codigo <> group_id").select("group_id", groups["Cliente_Codigo"].alias("client_code"))
+    assert sales_lake_care.change_clients(spark, path, schema, moved, {"Cliente_Tutor": moved["group_id"]}) == 3
+    assert sorted((r.Codigo, r.Cliente_Tutor) for r in read_sales_lake(spark, path, schema).collect()) == [
+        ("1", code(3)), ("1", "3"), ("2", code(3)), ("3", code(3)), ("4", "77")]
+
+
+def test_items_of_one_visit(spark):
+    visits = [("7", 1, [" Banho", "BANHO ", "Tosa", "Ração"]), ("000000007", 2, ["banho", "tosa"]), ("8", 1, ["banho", None, ""]), ("1", 1, ["tosa", "banho"]), (None, 1, ["tosa", "x"])]
+    rows = [sale(0, str(n), day, client, item) for n, (client, day, items) in enumerate(visits) for item in items] + [sale(0, "9", 1, "8", "tosa", status="Cancelada")]
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in sales_facts.bought_together(lake_rows(spark.createDataFrame(rows, COLUMNS))).collect()}
+    assert got == {("banho", "tosa"): (2, 3, 2, 2 * 3 / 6), ("banho", "ração"): (1, 3, 1, 1.0), ("ração", "tosa"): (1, 1, 2, 1.5)}
