@@ -6,7 +6,9 @@ import datetime as dt
 import tempfile
 from pathlib import Path
 
+from quayside.operators import writers
 from quayside.plans import clients, conversions, lake_runs, payables, sales
+from quayside.sources.csv import read_canonical
 
 CSV = 'code,n,x,flag,when,note\n007,1,1.5,True,2026-01-05,"a, ""b"""\n8,NA,-2,false,,\n,+3,1e3,TRUE,x,None\n'
 
@@ -62,3 +64,13 @@ def test_debts_by_issue_day(spark):
     spark.createDataFrame(rows, payables.PAYABLE_EXPORT).write.parquet(f"{tables}/payable_export.parquet")
     got = payables.debts_daily_load(spark, tables).collect()
     assert [(r.Nodoc, r.extracted_at, r.Valor, r.date) for r in got] == [("1", runs[1], "2,00", dt.date(2026, 1, 6))]
+
+
+def test_long_tables_are_written_in_several_files(spark, monkeypatch):
+    """Made-up rows with line breaks, whose files Spark can only read whole."""
+    monkeypatch.setattr(writers, "ROWS_PER_FILE", 10)
+    path = tempfile.mkdtemp(prefix="canon-") + "/out"
+    df = spark.range(35).selectExpr("concat(id, '\\n|') AS x").coalesce(1)
+    writers.write_canonical(df, path)
+    assert len(list(Path(path).glob("part-*.csv"))) == 4
+    assert sorted(read_canonical(spark, path).collect()) == sorted(df.collect())
