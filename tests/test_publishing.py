@@ -59,6 +59,7 @@ def test_a_large_day_is_parted(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     count = lambda day: len(list(Path(path, f"date={day}").glob("part-*.csv")))
     assert (count("2026-01-01"), count("2026-01-02")) == (3, 1)
+    assert list(Path(path + "-staging").iterdir()) == []  # no second copy of the lake stays
 
 
 def test_first_load_without_any_response(spark):
