@@ -74,3 +74,11 @@ def test_long_tables_are_written_in_several_files(spark, monkeypatch):
     writers.write_canonical(df, path)
     assert len(list(Path(path).glob("part-*.csv"))) == 4
     assert sorted(read_canonical(spark, path).collect()) == sorted(df.collect())
+
+
+def test_an_export_in_several_parts_is_split_by_day(spark):
+    """Made-up rows of one day that lie in three files come together in one."""
+    src, out = (tempfile.mkdtemp(prefix="parts-") for _ in range(2))
+    rows = [(str(k), "05/01/2026 10:00") for k in range(6)]
+    writers.write_canonical(spark.createDataFrame(rows, "Codigo string, Dataehora string").repartition(3), src)
+    assert [tuple(r) for r in lake_runs.split_file_by_day(spark, src, out).collect()] == [("sales_2026-01-05.csv", dt.date(2026, 1, 5), 6)]
