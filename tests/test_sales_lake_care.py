@@ -193,3 +193,9 @@ def test_items_of_one_visit(spark):
     rows = [sale(0, str(n), day, client, item) for n, (client, day, items) in enumerate(visits) for item in items] + [sale(0, "9", 1, "8", "tosa", status="Cancelada")]
     got = {tuple(r)[:2]: tuple(r)[2:] for r in sales_facts.bought_together(lake_rows(spark.createDataFrame(rows, COLUMNS))).collect()}
     assert got == {("banho", "tosa"): (2, 3, 2, 2 * 3 / 6), ("banho", "ração"): (1, 3, 1, 1.0), ("ração", "tosa"): (1, 1, 2, 1.5)}
+
+
+def test_only_few_rows_are_sent_to_every_task(spark):
+    codes = spark.range(3)
+    hinted = lambda most: "strategy=broadcast" in lake.few_sent(codes, most)._jdf.queryExecution().analyzed().toString()
+    assert (hinted(3), hinted(2)) == (True, False)
