@@ -32,3 +32,11 @@ def test_upsert_uses_partial_aggregation_not_a_window(spark, sf001):
     plan = plan_of(sales.lake_rows(sales.sale_rows(spark, sf001)))
     assert "Window" not in plan
     assert "partial_max(extracted_at" in plan
+
+
+def test_repeated_rows_are_found_by_their_hashes(spark):
+    """Made-up rows; nulls are equal, and a null isn't an empty text."""
+    df = spark.createDataFrame([("a", None), ("a", None), ("a", ""), (None, "a"), ("b", "x"), ("b", "x"), ("b", "x")], "x string, y string")
+    found = sales.repeated_rows(df)
+    assert sorted(map(tuple, found.collect())) == [("a", None, 2), ("b", "x", 3)]
+    assert "BroadcastHashJoin" in plan_of(found) and "LeftSemi" in plan_of(found)
