@@ -12,6 +12,7 @@ from pathlib import Path
 from quayside.operators import publish
 from quayside.operators.lake import read_day_lake, write_canonical
 from quayside.plans.weather import FEED_COLUMNS, refetch_weeks, weekly_load
+from quayside.sources.csv import read_plain
 
 MONDAYS = [dt.date(2026, 1, 5), dt.date(2026, 1, 12)]
 
@@ -86,3 +87,28 @@ def test_refetching_chosen_weeks(spark):
         assert sorted((r.city, r.semana, r.datetime, r.temp) for r in table.collect()) == [
             ("12", weeks[0], "2026-01-05", "new"), *(("12", dt.date.fromisoformat(m), day, "old") for _, m, day, _ in rows[2:])]
     assert files() == before
+
+
+def test_small_partitions_keep_one_file_each(spark):
+    """Made-up keys that folder names can't hold as they are; a key published again keeps its file's name."""
+    path = tempfile.mkdtemp(prefix="weather-") + "/lake"
+    keys = ["São Paulo", "a/b=c%20", "x:[y]", "007", None]
+    publishing = lambda some, temp: publish.publish_key_week_orc(spark.createDataFrame(
+        [(k, "2026-01-05", str(d), temp) for k in some for d in range(3)], "city string, semana string, day string, temp string"), path)
+    files = lambda: sorted(str(p) for p in Path(path).rglob("part-*"))
+    publishing(keys, "old")
+    first = files()
+    publishing(keys[:2], "new")
+    assert files() == first and len(first) == len(keys)
+    back = publish.read_key_week_orc(spark, path, columns=["day", "temp"]).collect()
+    assert {(r.city, r.semana, r.day, r.temp) for r in back} == {
+        (k, MONDAYS[0], str(d), "new" if k in keys[:2] else "old") for k in keys for d in range(3)} and len(back) == 15
+
+
+def test_small_csv_reads_back_as_written(spark):
+    path = tempfile.mkdtemp(prefix="weather-") + "/rows"
+    rows = [("a", " x ", 'says "no"', None), ("a", "1,5", "two\nlines", "é"), ("b", "y", "", "z")]
+    df = spark.createDataFrame(rows, "city string, p string, q string, r string")
+    publish.write_small_csv(df, path, ["city"])
+    back = read_plain(spark, path, df.select("p", "q", "r", "city").schema).select(df.columns)
+    assert sorted(back.collect(), key=str) == sorted(df.replace("", None).collect(), key=str)
