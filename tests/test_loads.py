@@ -16,11 +16,12 @@ from quayside.operators import lake
 from quayside.operators.components import least_nodes
 from quayside.operators.publish import arrow_address
 from quayside.operators.writers import write_plain
-from quayside.plans import checks, clients, payables
+from quayside.plans import checks, clients, lake_runs, payables
 from quayside.plans.files import parse_kinds
 from quayside.plans.lake_runs import last_writer_per_day, load_extractions
 from quayside.plans.sales import sales_lake_schema
 from quayside.sources import landed
+from quayside.sources.csv import export_schema
 from quayside.sources.feed import encoded_url
 
 RUNS = [dt.datetime(2026, 1, d) for d in (5, 12, 19)]
@@ -163,3 +164,16 @@ def test_rows_without_a_code_and_late_extractions(spark):
     assert [d.day for d in days] == [1, 3]
     back = lake.read_day_lake(spark, path, sales_lake_schema(sales)).collect()
     assert sorted((r.date.day, r.Codigo or "", r.source_file) for r in back) == [(1, "", "run0"), (1, "", "run1"), (1, "1", "run1"), (3, "2", "run0")]
+
+
+def test_a_run_reads_only_its_own_extraction(spark, monkeypatch):
+    """Three made-up extractions of one sale each."""
+    sales = spark.createDataFrame([(f"v{k}", dt.datetime(2026, 1, k), str(k), f"0{k}/01/2026 10:00") for k in (1, 2, 3)],
+                                  export_schema(["Codigo", "Dataehora"])).coalesce(1)
+    source = tempfile.mkdtemp(prefix="sales-") + "/all"
+    sales.write.parquet(source)
+    read = []
+    monkeypatch.setattr(lake_runs.lake, "merge_into_day_lake", lambda spark, run, *_, **__: read.append(
+        (run.first().Codigo, spark.read.parquet(*run.inputFiles()).count())) or [])
+    load_extractions(spark, spark.read.parquet(source), tempfile.mkdtemp(prefix="lake-") + "/lake")
+    assert read == [("1", 1), ("2", 1), ("3", 1)]
