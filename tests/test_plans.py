@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from quayside.plans import sales, weather
+import tempfile
+
+from quayside.functions.cleaning import parse_day_first_time
+from quayside.operators.writers import write_canonical
+from quayside.plans import lake_runs, sales, weather
 
 
 def plan_of(df) -> str:
@@ -40,3 +44,13 @@ def test_repeated_rows_are_found_by_their_hashes(spark):
     found = sales.repeated_rows(df)
     assert sorted(map(tuple, found.collect())) == [("a", None, 2), ("b", "x", 3)]
     assert "BroadcastHashJoin" in plan_of(found) and "LeftSemi" in plan_of(found)
+
+
+def test_day_files_are_listed_at_once_and_times_are_cut_without_patterns(spark):
+    """Made-up sales of three days."""
+    source, out = (tempfile.mkdtemp(prefix="split-") for _ in range(2))
+    rows = spark.createDataFrame([(f"0{k}/01/2026 10:00",) for k in (1, 2, 3)], "Dataehora string")
+    assert "split(" not in plan_of(rows.select(parse_day_first_time("Dataehora")))
+    write_canonical(rows, source)
+    days = lake_runs.split_file_by_day(spark, source, out)
+    assert "InMemoryFileIndex(1 paths)" in plan_of(days) and days.count() == 3
