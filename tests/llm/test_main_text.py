@@ -67,3 +67,11 @@ def test_branches_that_repeat_across_a_site_go(spark):
                     "The same story" if r.page_id < 200 else "alone" if r.page_id == 202 else "")
         assert r.text == expected
     assert main_text(pages.limit(0)).collect() == []
+
+
+def test_pages_are_taken_apart_once_for_the_tree_and_once_for_their_text(spark):
+    pages = spark.createDataFrame([(k, "http://site.example/", f"<p>Text {k}") for k in range(3)], "page_id long, url string, html string")
+    texts = main_text(pages)
+    # What the tree tells of the site is there already, so the plan reads pages for their text alone.
+    assert texts._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sorted(r.text for r in texts.collect()) == ["Text 0", "Text 1", "Text 2"]
